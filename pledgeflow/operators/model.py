@@ -92,7 +92,6 @@ def build_pipeline(settings: ClassifierSettings | None = None) -> tuple[Pipeline
         inputCols=[f"{c}_idx" for c in CATEGORIES],
         outputCols=[f"{c}_vec" for c in CATEGORIES],
         dropLast=True,
-        handleInvalid="keep",
     )
     assembler = VectorAssembler(
         inputCols=["tfidf", *[f"{c}_filled" for c in NUMERIC], *[f"{c}_vec" for c in CATEGORIES]],
