@@ -60,3 +60,8 @@ SELECT w AS word, CAST(count(*) AS BIGINT) AS count FROM (
   FROM campaigns WHERE name IS NOT NULL AND "desc" IS NOT NULL AND keywords IS NOT NULL)
 GROUP BY 1
 """
+
+# Every line of every page once, after a write to per-page files and a read back.
+TEXT_LINES_ROUNDTRIP = """
+SELECT path, any_value(value) AS value FROM text_lines GROUP BY path, line_no
+"""

@@ -73,3 +73,43 @@ def test_words_sorted_ranks_are_dense_and_ordered(spark):
 def test_word_count_by_file_sums_to_folded(spark, small_dir):
     by_file = plans.word_count_by_file(spark, small_dir).groupBy("word").agg(F.sum("count").alias("count"))
     assert rows_of(by_file) == rows_of(plans.word_count_folded(spark, small_dir))
+
+
+def test_approx_vocabulary_within_five_percent(spark, medium_dir):
+    exact = plans.vocabulary_size(spark, medium_dir).first().folded_words
+    approx = plans.approx_vocabulary_size(spark, medium_dir).first().distinct_words
+    assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_approx_top_words_bounds(spark, medium_dir):
+    folded = {r.word: r["count"] for r in plans.word_count_folded(spark, medium_dir).collect()}
+    total = sum(folded.values())
+    tenth = sorted(folded.values(), reverse=True)[9]
+    got = plans.approx_top_words(spark, medium_dir).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 11))
+    for r in got:
+        assert abs(r["count"] - folded[r.word]) <= 0.001 * total
+    listed = {r.word for r in got}
+    assert all(w in listed for w, n in folded.items() if n > tenth + 0.002 * total)
+
+
+def test_approx_top_words_small_summaries(spark):
+    from pledgeflow.operators.sketches import approx_top_words
+
+    words = ["a"] * 50 + ["b"] * 30 + [f"w{i}" for i in range(40)] + ["c"] * 20
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
+    got = approx_top_words(df, 3, keep=5).orderBy("rank").collect()
+    total = len(words)
+    truth = {"a": 50, "b": 30, "c": 20}
+    for r in got:
+        assert abs(r["count"] - truth.get(r.word, 1)) <= total / 6
+    assert [r.word for r in got][:2] == ["a", "b"]
+
+
+def test_text_lines_roundtrip(spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    got = rows_of(plans.text_lines_roundtrip(spark, folder))
+    want = rows_of(plans.story_lines(spark, folder).dropDuplicates(["path", "line_no"]).select("path", "value"))
+    assert got == want
