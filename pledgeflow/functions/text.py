@@ -64,31 +64,37 @@ def word_tokens(c: ColumnOrName) -> Column:
     return F.filter(parts, lambda t: t != F.lit(""))
 
 
-def with_term_frequencies(df: DataFrame, tokens: str, out: str) -> DataFrame:
-    """Add ``out``: the distinct tokens of each row with their counts, in term order.
-
-    The counts come from sorting the row's tokens and measuring runs of equal
-    values, O(n log n) per row inside the JVM, so no shuffle is needed to count
-    terms per document. A null token list gives null; an empty one gives an empty list.
+def term_frequencies(tokens: ColumnOrName) -> Column:
+    """The distinct tokens of each row with their counts, as ``array<struct<term, count>>`` in term order.
+
+    The tokens are sorted once and runs of equal values are measured: O(n log n)
+    per row inside the JVM, so counting terms per document needs no shuffle. The
+    sorted list and the run starts are bound to lambda variables (each wrapped in
+    a one-element array), so the optimizer cannot copy the sort into every
+    element's evaluation. An empty or null token list gives an empty list.
     """
-    s, starts = f"__{out}_sorted", f"__{out}_starts"
-    return (
-        df.withColumn(s, F.array_sort(F.col(tokens)))
-        .withColumn(
-            starts,
-            F.expr(
-                f"CASE WHEN size(`{s}`) > 0 THEN "
-                f"filter(sequence(0, size(`{s}`) - 1), i -> i = 0 OR get(`{s}`, i) != get(`{s}`, i - 1)) "
-                f"ELSE array() END"
-            ).cast("array<int>"),
-        )
-        .withColumn(
-            out,
-            F.expr(
-                f"transform(`{starts}`, (st, j) -> named_struct("
-                f"'term', get(`{s}`, st), "
-                f"'count', CAST(coalesce(get(`{starts}`, j + 1), size(`{s}`)) - st AS BIGINT)))"
-            ),
-        )
-        .drop(s, starts)
-    )
+    no_tokens = F.array().cast("array<string>")
+
+    def runs(s: Column) -> Column:
+        n = F.size(s)
+        starts = F.when(
+            n > F.lit(0),
+            F.filter(F.sequence(F.lit(0), n - F.lit(1)), lambda i: (i == F.lit(0)) | (F.get(s, i) != F.get(s, i - 1))),
+        ).otherwise(F.array().cast("array<int>"))
+
+        def counted(st: Column) -> Column:
+            return F.transform(
+                st,
+                lambda p, j: F.struct(
+                    F.get(s, p).alias("term"), (F.coalesce(F.get(st, j + 1), n) - p).cast("bigint").alias("count")
+                ),
+            )
+
+        return F.transform(F.array(starts), counted)[0]
+
+    return F.transform(F.array(F.sort_array(F.coalesce(_col(tokens), no_tokens))), runs)[0]
+
+
+def with_term_frequencies(df: DataFrame, tokens: str, out: str) -> DataFrame:
+    """Add ``out``: the ``term_frequencies`` of the ``tokens`` column."""
+    return df.withColumn(out, term_frequencies(tokens))

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgeflow.functions.text import term_frequencies
 from pledgeflow.operators import features as X
 from pledgeflow.operators import split as S
 from pledgeflow.operators.model import CATEGORIES, LABEL, NUMERIC, labelled
@@ -30,9 +31,10 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """``[*keep, tokens, tf]``: stop-word-free tokens of ``text`` and their per-row counts."""
+    """``[*keep, tf]``: per-row counts of the stop-word-free tokens of ``text``."""
     keep = keep or [KEY]
-    return X.term_frequencies(X.text_terms(df.select(*keep, "text")).drop("text"))
+    terms = X.text_terms(df.select(*keep, "text"))
+    return terms.select(*keep, term_frequencies("tokens").alias("tf"))
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
