@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 CHUNK = 65536
 
 
+def with_chunks(df: DataFrame, order: str, chunk: int = CHUNK, out: str = "__chunk") -> DataFrame:
+    """Add ``out``: the chunk of consecutive ``order`` values each row falls in."""
+    return df.withColumn(out, F.floor(F.col(order) / F.lit(chunk)).cast("bigint"))
+
+
 def running(
     df: DataFrame,
     group: str,
@@ -27,19 +32,25 @@ def running(
     how: str = "sum",
     inclusive: bool = True,
     chunk: int = CHUNK,
+    chunk_col: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the running ``sum`` or ``max`` of ``value`` over rows of the same
     ``group`` with a smaller ``order`` (and the row itself when ``inclusive``).
 
     ``order`` must be an integer column, unique within a group. Nulls are ignored;
     a running max over no values is null, a running sum over no values is 0.
+    Passing ``chunk_col`` (from ``with_chunks``) keeps the chunks across several
+    running aggregates, so the rows are shuffled by (group, chunk) only once and
+    later passes reuse that partitioning; only the chunk tables move again.
     """
     if how not in ("sum", "max"):
         raise ValueError(f"unsupported running aggregate {how!r}")
     agg = F.sum if how == "sum" else F.max
-    chunk_col = "__scan_chunk"
+    own_chunks = chunk_col is None
+    chunk_col = chunk_col or "__scan_chunk"
     val = "__scan_value"
-    rows = df.withColumn(chunk_col, F.floor(F.col(order) / F.lit(chunk)).cast("bigint")).withColumn(val, value)
+    rows = with_chunks(df, order, chunk, chunk_col) if own_chunks else df
+    rows = rows.withColumn(val, value)
     frame_end = Window.currentRow if inclusive else -1
     local_window = (
         Window.partitionBy(group, chunk_col).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
@@ -54,4 +65,5 @@ def running(
     else:
         carry, local = F.col("__scan_carry"), F.col("__scan_local")
         combined = F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(F.greatest(carry, local))
-    return joined.withColumn(out, combined).drop(chunk_col, val, "__scan_local", "__scan_carry")
+    result = joined.withColumn(out, combined).drop(val, "__scan_local", "__scan_carry")
+    return result.drop(chunk_col) if own_chunks else result

@@ -30,9 +30,14 @@ class IngestRun:
 def ingest_lines(lines: DataFrame, raw_path: str, quarantine_path: str, mode: str = "errorifexists") -> IngestRun:
     """Parse ``lines`` and write accepted and malformed records to their tables."""
     spark = lines.sparkSession
-    accepted, malformed = csv_records.parse(lines, RAW_CAMPAIGN_COLUMNS)
-    files.write_parquet(accepted, raw_path, mode)
-    files.write_parquet(malformed, quarantine_path, mode)
+    # Both tables come from the same records; keep them for the second write.
+    recs = csv_records.records(lines).persist()
+    try:
+        accepted, malformed = csv_records.split_records(recs, RAW_CAMPAIGN_COLUMNS)
+        files.write_parquet(accepted, raw_path, mode)
+        files.write_parquet(malformed, quarantine_path, mode)
+    finally:
+        recs.unpersist()
     return IngestRun(
         accepted=spark.read.parquet(raw_path),
         malformed=spark.read.parquet(quarantine_path),

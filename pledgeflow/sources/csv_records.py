@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgeflow.operators.scan import CHUNK, running
+from pledgeflow.operators.scan import CHUNK, running, with_chunks
+from pledgeflow.session import cut_lineage
 
 # Building blocks of the CSV grammar, as Java regular expressions. Possessive
 # quantifiers keep matching linear on long lines.
@@ -44,37 +45,63 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
 
 
-def with_record_starts(
+def record_positions(
     lines: DataFrame, file: str = "file_name", line_no: str = "line_no", line: str = "line", chunk: int = CHUNK
 ) -> DataFrame:
-    """``[file, line_no, line, record_line]``: each line that belongs to a record, with the
-    line number where that record starts. Empty lines outside quotes are dropped."""
+    """``[file, line_no, record_line]`` for each line that belongs to a record: the line
+    number where its record starts. Empty lines outside quotes belong to none.
+
+    The prefix scans run on a narrow table (two flags per line, no text) that is
+    checkpointed after each scan, so no scan recomputes the ones before it.
+    """
     text = _strip_cr(F.col(line))
-    rows = lines.select(F.col(file).alias("file"), F.col(line_no).alias("line_no"), text.alias("line"))
     # The line's effect on the inside-quotes flag, read from each possible start state.
-    from_start = F.col("line").rlike(_OPENS_FROM_START)
-    from_inside = F.col("line").rlike(_STAYS_INSIDE)
-    rows = rows.withColumn("__flips", (from_start & ~from_inside).cast("int")).withColumn(
-        "__sets", F.when(from_start == from_inside, from_start.cast("int"))
+    from_start = text.rlike(_OPENS_FROM_START)
+    from_inside = text.rlike(_STAYS_INSIDE)
+    flags = lines.select(
+        F.col(file).alias("file"),
+        F.col(line_no).alias("line_no"),
+        from_start.alias("__from_start"),
+        from_inside.alias("__from_inside"),
+        (text == F.lit("")).alias("__empty"),
     )
+    rows = with_chunks(flags, "line_no", chunk, "__chunk")
+    rows = rows.withColumn("__flips", (F.col("__from_start") & ~F.col("__from_inside")).cast("int")).withColumn(
+        "__sets", F.when(F.col("__from_start") == F.col("__from_inside"), F.col("__from_start").cast("int"))
+    )
+    rows = cut_lineage(rows.drop("__from_start", "__from_inside"))
     # Flips seen up to and including each line.
-    rows = running(rows, "file", "line_no", F.col("__flips"), "__flips_through", "sum", chunk=chunk)
+    rows = running(rows, "file", "line_no", F.col("__flips"), "__flips_through", "sum", chunk_col="__chunk")
+    rows = cut_lineage(rows)
     # The last line before this one that set the flag to a fixed value.
     last_set = F.when(
         F.col("__sets").isNotNull(),
         F.struct(F.col("line_no").alias("at"), F.col("__sets").alias("value"), F.col("__flips_through").alias("flips")),
     )
-    rows = running(rows, "file", "line_no", last_set, "__last_set", "max", inclusive=False, chunk=chunk)
+    rows = running(rows, "file", "line_no", last_set, "__last_set", "max", inclusive=False, chunk_col="__chunk")
     flips_before = F.col("__flips_through") - F.col("__flips")
     inside = F.when(F.col("__last_set").isNull(), flips_before).otherwise(
         F.col("__last_set.value") + flips_before - F.col("__last_set.flips")
     ) % F.lit(2)
     rows = rows.withColumn("__inside", inside == F.lit(1))
     # Empty lines outside quotes are not records; every other line outside quotes starts one.
-    rows = rows.where(F.col("__inside") | (F.col("line") != F.lit("")))
+    rows = rows.where(F.col("__inside") | ~F.col("__empty")).select("file", "line_no", "__chunk", "__inside")
+    rows = cut_lineage(rows)
     starts = F.when(~F.col("__inside"), F.col("line_no"))
-    rows = running(rows, "file", "line_no", starts, "record_line", "max", chunk=chunk)
-    return rows.select("file", "line_no", "line", "record_line")
+    rows = running(rows, "file", "line_no", starts, "record_line", "max", chunk_col="__chunk")
+    return rows.select("file", "line_no", "record_line")
+
+
+def with_record_starts(
+    lines: DataFrame, file: str = "file_name", line_no: str = "line_no", line: str = "line", chunk: int = CHUNK
+) -> DataFrame:
+    """``[file, line_no, line, record_line]``: each line that belongs to a record (carriage
+    return removed), with the line number where that record starts."""
+    positions = record_positions(lines, file, line_no, line, chunk)
+    text = lines.select(
+        F.col(file).alias("file"), F.col(line_no).alias("line_no"), _strip_cr(F.col(line)).alias("line")
+    )
+    return text.join(positions, ["file", "line_no"]).select("file", "line_no", "line", "record_line")
 
 
 def records(
@@ -122,7 +149,11 @@ def parse(
     fields as ``expected`` has names, values taken by the file's header names.
     malformed: ``[file_name, line_no, field_count, raw]`` for the other non-header records.
     """
-    recs = records(lines, file, line_no, line, chunk)
+    return split_records(records(lines, file, line_no, line, chunk), expected)
+
+
+def split_records(recs: DataFrame, expected: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, malformed)`` from the output of ``records``; see ``parse``."""
     headers = recs.where("is_header").select("file", F.col("fields").alias("__header"))
     body = recs.where(~F.col("is_header")).withColumn("field_count", F.size("fields").cast("int"))
     good = body.where(F.col("field_count") == F.lit(len(expected))).join(headers, "file", "left")
