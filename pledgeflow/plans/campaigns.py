@@ -212,3 +212,27 @@ def prepare_campaigns_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_path(spark, "prepared_upsert")
     upsert.merge_batch(spark, table, raw_campaigns(spark, data_dir))
     return upsert.read_current(spark, table)
+
+
+DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
+
+
+def funded_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prepared country: labelled campaigns, funded campaigns and the funded share."""
+    p = prepared_campaigns(spark, data_dir).where(F.col("final_status").isin(0, 1))
+    return p.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("final_status") == F.lit(1), F.lit(1))).alias("n_funded"),
+        F.avg(F.col("final_status").cast("double")).alias("funded_share"),
+    )
+
+
+def goal_deciles_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate goal deciles of funded and of unfunded campaigns (goal unfilled, nulls ignored)."""
+    p = prepared_campaigns(spark, data_dir, fill_numbers=False).where(F.col("final_status").isin(0, 1))
+    probs = F.array(*[F.lit(q) for q in DECILES])
+    per_label = p.groupBy("final_status").agg(F.percentile_approx("goal", probs, 10000).alias("goals"))
+    return per_label.select(
+        "final_status",
+        F.posexplode("goals").alias("i", "goal"),
+    ).select("final_status", F.element_at(probs, F.col("i") + 1).alias("p"), F.col("goal").cast("bigint"))

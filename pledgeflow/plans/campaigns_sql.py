@@ -186,3 +186,10 @@ CSV_ROUNDTRIP = "SELECT * FROM campaigns"
 # so this states the rows only for campaigns whose greatest state is unique.
 UPSERT_KEYS = f"""
 SELECT project_id, max({_int('state_changed_at', 'BIGINT')}) AS state_changed_at FROM campaigns GROUP BY 1"""
+
+# Funded share per prepared country, labelled rows only.
+FUNDED_SHARE_BY_COUNTRY = f"""
+SELECT country, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE final_status = 1) AS BIGINT) AS n_funded,
+       avg(CAST(final_status AS DOUBLE)) AS funded_share
+FROM ({PREPARE_CAMPAIGNS}) WHERE final_status IN (0, 1) GROUP BY country"""

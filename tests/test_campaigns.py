@@ -115,3 +115,23 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch, medium_dir):
     assert got_a == got_b
     keys = duck_rows(duck(medium_dir), sql.UPSERT_KEYS)
     assert sorted((r[0], r[-1]) for r in got_a) == sorted(keys, key=lambda r: r[0])
+
+
+def test_funded_share_by_country(spark, table_dir):
+    got = rows_of(plans.funded_share_by_country(spark, table_dir))
+    assert got == duck_rows(duck(table_dir), sql.FUNDED_SHARE_BY_COUNTRY)
+
+
+def test_goal_deciles_by_outcome_rank_error(spark, medium_dir):
+    got = plans.goal_deciles_by_outcome(spark, medium_dir).collect()
+    goals = {}
+    for r in plans.prepared_campaigns(spark, medium_dir, fill_numbers=False).where("final_status IN (0, 1)").collect():
+        if r.goal is not None:
+            goals.setdefault(r.final_status, []).append(r.goal)
+    assert {r.final_status for r in got} == set(goals)
+    for r in got:
+        values = sorted(goals[r.final_status])
+        n = len(values)
+        lo = sum(v < r.goal for v in values)
+        hi = sum(v <= r.goal for v in values)
+        assert lo - 0.01 * n <= r.p * n <= hi + 0.01 * n
