@@ -50,10 +50,22 @@ def term_frequencies(df: DataFrame, tokens: str = "tokens", out: str = "tf") ->
     return with_term_frequencies(df, tokens, out)
 
 
+def _term_rows(docs: DataFrame, keep: list[str], tf: str) -> DataFrame:
+    """``[*keep, term, count]``: one row per document and distinct term.
+
+    ``explode_outer`` plus a null filter, rather than ``explode``: for a plain
+    explode the optimizer infers a non-empty filter below the scan that would
+    evaluate the whole tokenize-and-count expression a second time per row.
+    """
+    exploded = docs.select(*keep, F.explode_outer(tf).alias("t")).where(F.col("t").isNotNull())
+    return exploded.select(*keep, F.col("t.term").alias("term"), F.col("t.count").alias("count"))
+
+
 def corpus_term_stats(docs: DataFrame, tf: str = "tf") -> DataFrame:
     """``[term, doc_freq, total_count]`` over all documents (one row per document)."""
     return (
-        docs.select(F.explode(tf).alias("t"))
+        docs.select(F.explode_outer(tf).alias("t"))
+        .where(F.col("t").isNotNull())
         .groupBy(F.col("t.term").alias("term"))
         .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("t.count").cast("bigint").alias("total_count"))
     )
@@ -80,18 +92,12 @@ def idf_weights(vocabulary: DataFrame, n_docs: int) -> DataFrame:
 
 def term_counts(docs: DataFrame, vocabulary: DataFrame, keep: list[str], tf: str = "tf") -> DataFrame:
     """``[*keep, term, count]`` for every document and vocabulary term it holds."""
-    exploded = docs.select(*keep, F.explode(tf).alias("t")).select(
-        *keep, F.col("t.term").alias("term"), F.col("t.count").alias("count")
-    )
-    return exploded.join(vocabulary.select("term"), "term").select(*keep, "term", "count")
+    return _term_rows(docs, keep, tf).join(vocabulary.select("term"), "term").select(*keep, "term", "count")
 
 
 def tf_idf(docs: DataFrame, idf: DataFrame, keep: list[str], tf: str = "tf") -> DataFrame:
     """``[*keep, term, tf_idf]``: term count times the term's idf, no normalization."""
-    counts = docs.select(*keep, F.explode(tf).alias("t")).select(
-        *keep, F.col("t.term").alias("term"), F.col("t.count").alias("count")
-    )
-    return counts.join(idf.select("term", "idf"), "term").select(
+    return _term_rows(docs, keep, tf).join(idf.select("term", "idf"), "term").select(
         *keep, "term", (F.col("count") * F.col("idf")).alias("tf_idf")
     )
 
