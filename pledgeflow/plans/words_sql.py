@@ -65,3 +65,20 @@ GROUP BY 1
 TEXT_LINES_ROUNDTRIP = """
 SELECT path, any_value(value) AS value FROM text_lines GROUP BY path, line_no
 """
+
+# Map-and-reduce word counts: trailing empty words of each line dropped, '' kept
+# as one empty word, a line of only spaces gives none.
+_TRIMMED_WORDS = """
+SELECT unnest(CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN CAST([] AS VARCHAR[])
+                   ELSE string_split(rtrim(value, ' '), ' ') END) AS w
+FROM text_lines
+"""
+
+WORD_COUNT_TRIMMED = f"""
+SELECT w AS word, CAST(count(*) AS BIGINT) AS count FROM ({_TRIMMED_WORDS}) GROUP BY 1
+"""
+
+# Every map-and-reduce word count with its dense rank by count, then word.
+WORDS_SORTED = f"""
+SELECT row_number() OVER (ORDER BY count DESC, word) AS rank, word, count FROM ({WORD_COUNT_TRIMMED})
+"""

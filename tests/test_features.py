@@ -84,3 +84,14 @@ def test_term_counts_sum_to_token_total(spark, medium_dir):
     total = plans.term_counts(spark, medium_dir).agg(F.sum("count")).first()[0]
     tokens = plans.remove_stop_words(spark, medium_dir).agg(F.sum(F.size("tokens"))).first()[0]
     assert total == tokens
+
+
+def test_random_split_is_complete_seeded_and_near_eighty_percent(spark, medium_dir):
+    first = plans.random_split(spark, medium_dir).collect()
+    again = plans.random_split(spark, medium_dir).collect()
+    labelled = plans.training_rows(spark, medium_dir).where("final_status IN (0, 1)").count()
+    assert len(first) == labelled
+    assert [tuple(r) for r in first] == [tuple(r) for r in again]
+    n_train = sum(r.split == "train" for r in first)
+    assert abs(n_train - 0.8 * labelled) <= 4 * (0.16 * labelled) ** 0.5
+    assert {r.split for r in first} <= {"train", "test"}

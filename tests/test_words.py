@@ -35,6 +35,8 @@ def test_folded_counts_sum_raw_counts(spark):
     [
         ("word_count", sql.WORD_COUNT),
         ("word_count_folded", sql.WORD_COUNT_FOLDED),
+        ("word_count_trimmed", sql.WORD_COUNT_TRIMMED),
+        ("words_sorted", sql.WORDS_SORTED),
         ("top_words", sql.TOP_WORDS),
         ("word_frequencies", sql.WORD_FREQUENCIES),
         ("word_count_by_file", sql.WORD_COUNT_BY_FILE),
