@@ -224,4 +224,6 @@ def score_open_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = scratch_path(spark, "tuned_model")
     run_training(spark, table_path(data_dir, TRAINING_SET), model_path)
     model = PipelineModel.load(model_path)
-    return score_rows(model, read_table(spark, data_dir, OPEN_CAMPAIGNS))
+    out = scratch_path(spark, "open_campaign_scores")
+    score_rows(model, read_table(spark, data_dir, OPEN_CAMPAIGNS)).write.parquet(out)
+    return spark.read.parquet(out)
