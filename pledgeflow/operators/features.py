@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pledgeflow.functions.stopwords import ENGLISH_STOP_WORDS
 from pledgeflow.functions.text import with_term_frequencies, word_tokens
+from pledgeflow.operators.lookup import bounded
 from pledgeflow.operators.ranking import global_rank
 
 # Largest vocabulary the classifier keeps, by total term count.
@@ -92,12 +93,12 @@ def idf_weights(vocabulary: DataFrame, n_docs: int) -> DataFrame:
 
 def term_counts(docs: DataFrame, vocabulary: DataFrame, keep: list[str], tf: str = "tf") -> DataFrame:
     """``[*keep, term, count]`` for every document and vocabulary term it holds."""
-    return _term_rows(docs, keep, tf).join(vocabulary.select("term"), "term").select(*keep, "term", "count")
+    return _term_rows(docs, keep, tf).join(bounded(vocabulary.select("term")), "term").select(*keep, "term", "count")
 
 
 def tf_idf(docs: DataFrame, idf: DataFrame, keep: list[str], tf: str = "tf") -> DataFrame:
     """``[*keep, term, tf_idf]``: term count times the term's idf, no normalization."""
-    return _term_rows(docs, keep, tf).join(idf.select("term", "idf"), "term").select(
+    return _term_rows(docs, keep, tf).join(bounded(idf.select("term", "idf")), "term").select(
         *keep, "term", (F.col("count") * F.col("idf")).alias("tf_idf")
     )
 
@@ -154,7 +155,7 @@ def one_hot_slots(
     sets none; without it, k slots. Values missing from ``index`` set none.
     """
     width = index.count() - (1 if drop_last else 0)
-    lookup = index.select(F.col("value").alias("__v"), F.col("idx").cast("int").alias("__i"))
+    lookup = bounded(index.select(F.col("value").alias("__v"), F.col("idx").cast("int").alias("__i")))
     joined = df.join(lookup, df[column].eqNullSafe(lookup["__v"]), "left")
     return (
         joined.withColumn(slot, F.when(F.col("__i") < F.lit(width), F.col("__i")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pledgeflow.functions.text import term_frequencies
 from pledgeflow.operators import features as X
 from pledgeflow.operators import split as S
+from pledgeflow.operators.lookup import bounded
 from pledgeflow.operators.model import CATEGORIES, LABEL, NUMERIC, labelled
 from pledgeflow.sources.tables import TRAINING_SET, read_table
 
@@ -141,7 +142,7 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_rows(spark, data_dir)
     parts = []
     for c in CATEGORIES:
-        seen = rows.where(F.col("split") == S.TRAIN).select(F.col(c).alias("value")).distinct()
+        seen = bounded(rows.where(F.col("split") == S.TRAIN).select(F.col(c).alias("value")).distinct())
         test = rows.where(F.col("split") == S.TEST).select(F.col(c).alias("value"))
         unseen = test.join(seen, test["value"].eqNullSafe(seen["value"]), "left_anti")
         parts.append(
@@ -177,7 +178,7 @@ def assembled_feature_rows(rows: DataFrame, train: DataFrame, keep: list[str]) -
     )
     codes = []
     for c in CATEGORIES:
-        seen = train.select(F.col(c).alias("__seen")).distinct()
+        seen = bounded(train.select(F.col(c).alias("__seen")).distinct())
         hit = rows.join(seen, rows[c] == seen["__seen"], "left_semi")
         codes.append(hit.select(*keep, F.concat(F.lit(f"{c}:"), F.col(c)).alias("feature"), F.lit(1.0).alias("value")))
     out = reduce(DataFrame.unionByName, [text, numbers, *codes])

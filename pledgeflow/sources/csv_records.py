@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgeflow.operators.lookup import bounded
 from pledgeflow.operators.scan import CHUNK, running, with_chunks
 from pledgeflow.session import cut_lineage
 
@@ -113,16 +114,21 @@ def records(
     values (an unquoted empty field is null, a quoted one is ''); ``is_header``
     marks each file's first record.
     """
-    placed = with_record_starts(lines, file, line_no, line, chunk)
+    positions = cut_lineage(record_positions(lines, file, line_no, line, chunk))
+    text = lines.select(
+        F.col(file).alias("file"), F.col(line_no).alias("line_no"), _strip_cr(F.col(line)).alias("line")
+    )
+    placed = text.join(positions, ["file", "line_no"])
     grouped = placed.groupBy("file", "record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__lines")
     )
-    text = F.array_join(F.transform("__lines", lambda x: x["line"]), "\n")
-    recs = grouped.select("file", "record_line", text.alias("text")).withColumn(
+    joined_lines = F.array_join(F.transform("__lines", lambda x: x["line"]), "\n")
+    recs = grouped.select("file", "record_line", joined_lines.alias("text")).withColumn(
         "__raw_fields", F.regexp_extract_all(F.col("text"), F.lit(_FIELD_MATCH), 1)
     )
     recs = recs.withColumn("fields", F.transform("__raw_fields", field_value)).drop("__raw_fields")
-    first = recs.groupBy("file").agg(F.min("record_line").alias("__first"))
+    # One row per file; broadcast when small, as one file may hold most records.
+    first = bounded(positions.groupBy("file").agg(F.min("record_line").alias("__first")))
     return recs.join(first, "file").withColumn("is_header", F.col("record_line") == F.col("__first")).drop("__first")
 
 
@@ -156,7 +162,7 @@ def split_records(recs: DataFrame, expected: list[str]) -> tuple[DataFrame, Data
     """``(accepted, malformed)`` from the output of ``records``; see ``parse``."""
     headers = recs.where("is_header").select("file", F.col("fields").alias("__header"))
     body = recs.where(~F.col("is_header")).withColumn("field_count", F.size("fields").cast("int"))
-    good = body.where(F.col("field_count") == F.lit(len(expected))).join(headers, "file", "left")
+    good = body.where(F.col("field_count") == F.lit(len(expected))).join(bounded(headers), "file", "left")
     # Values are taken by the header's names when the header is usable, else by position.
     usable = (F.size("__header") == F.lit(len(expected))) & (
         F.size(F.array_distinct(F.filter("__header", lambda h: h.isNotNull()))) == F.lit(len(expected))
