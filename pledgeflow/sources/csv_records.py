@@ -29,12 +29,35 @@ from pledgeflow.session import cut_lineage
 # quantifiers keep matching linear on long lines.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'  # inside quotes: any text, a quote only doubled
 _TAIL = r'(?:[^",][^,]*+)?'  # text after a closing quote, or an unquoted value
-_FIELD = rf'(?:"{_QUOTED_BODY}"{_TAIL}|{_TAIL})'
 
-# A line read from a record start ends inside an open quoted field.
-_OPENS_FROM_START = rf'^(?:{_FIELD},)*"{_QUOTED_BODY}\z'
-# A line read from inside a quoted field ends still inside one.
-_STAYS_INSIDE = rf'^(?:{_QUOTED_BODY}|{_QUOTED_BODY}"{_TAIL}(?:,{_FIELD})*,"{_QUOTED_BODY})\z'
+# Quote state of a line. A run of quotes changes the state only through its
+# parity, so doubled quotes are removed first; in the remaining text every quote
+# stands alone. Complete fields (each with its comma) are then stripped one at a
+# time from the start (\G), which keeps matching linear without repeating a
+# group once per field; an open quoted field is what remains if the line ends
+# inside quotes.
+_COMPLETE_FIELD = r'\G(?:"[^"]*"[^,]*|[^",][^,]*)?,'
+_OPEN_QUOTED = r'^"[^"]*\z'
+_THROUGH_CLOSING_QUOTE = r'^[^"]*"[^,]*'
+
+
+def _ends_inside(pair_free: Column) -> Column:
+    """Whether text read from a field start ends inside an open quoted field."""
+    return F.regexp_replace(pair_free, _COMPLETE_FIELD, "").rlike(_OPEN_QUOTED)
+
+
+def _quote_effects(text: Column) -> tuple[Column, Column]:
+    """(ends inside quotes when read from a record start, ends inside when read from inside quotes)."""
+    pair_free = F.regexp_replace(text, '""', "")
+    from_start = _ends_inside(pair_free)
+    # From inside quotes, the first quote closes the field; the rest of the line
+    # after the next comma is read from a field start.
+    after_close = F.regexp_replace(pair_free, _THROUGH_CLOSING_QUOTE, "")
+    from_inside = (F.instr(pair_free, '"') == F.lit(0)) | (
+        (F.substring(after_close, 1, 1) == F.lit(",")) & _ends_inside(F.substring(after_close, 2, 1 << 30))
+    )
+    return from_start, from_inside
+
 
 # One field of a record: quoted (with any text after the closing quote), an
 # open quoted field running to the end of the record, or unquoted.
@@ -57,8 +80,7 @@ def record_positions(
     """
     text = _strip_cr(F.col(line))
     # The line's effect on the inside-quotes flag, read from each possible start state.
-    from_start = text.rlike(_OPENS_FROM_START)
-    from_inside = text.rlike(_STAYS_INSIDE)
+    from_start, from_inside = _quote_effects(text)
     flags = lines.select(
         F.col(file).alias("file"),
         F.col(line_no).alias("line_no"),

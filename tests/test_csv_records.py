@@ -117,6 +117,12 @@ def test_hand_written_documents(spark):
         ("a.csv", 12, "never closed"),
         ("b.csv", 3, head),
         ("b.csv", 5, f'p8,,{tail}'),
+        # Long made-up lines: thousands of fields, escaped quotes and quoted commas.
+        ("c.csv", 1, head),
+        ("c.csv", 2, ",".join(['"a""b"'] * 3000)),
+        ("c.csv", 3, 'p9,"' + 'x "" y, ' * 3000 + '",' + tail),
+        ("c.csv", 4, 'p10,"' + '""' * 2001),
+        ("c.csv", 5, ",".join(["z"] * 2000) + '",' + tail),
     ]
     expected = reference_parse(lines, len(RAW_CAMPAIGN_COLUMNS))
     assert spark_parse(spark, lines, 2) == expected
@@ -127,6 +133,7 @@ def test_hand_written_documents(spark):
     assert accepted["p5"][3] == 'ab"c'
     bad = {r[1]: r for r in expected[1]}
     assert bad[8][2] == 2 and bad[10][2] == 15 and bad[11][3] == 'p7,"open\nnever closed'
+    assert bad[2][2] == 3000 and accepted["p9"][3].count('"') == 3000
 
 
 def test_prepare_from_csv_equals_prepare_of_ingest(spark, medium_dir):
