@@ -1,4 +1,4 @@
-"""The line-table CSV parser against a character-by-character reference parser."""
+"""The line-table CSV parser against a brute-force character-by-character parser."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pledgeflow.sources import csv_records
 from pledgeflow.sources.tables import RAW_CAMPAIGN_COLUMNS
 
 
-def reference_parse(lines: list[tuple[str, int, str]], width: int):
+def brute_force_parse(lines: list[tuple[str, int, str]], width: int):
     """Accepted and malformed records, parsed one character at a time."""
     by_file: dict[str, list[tuple[int, str]]] = {}
     for f, n, text in lines:
@@ -90,10 +90,10 @@ def spark_parse(spark, lines, chunk=csv_records.CHUNK):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("chunk", [csv_records.CHUNK, 7])
-def test_export_lines_parse_like_reference(spark, data_root, folder, chunk):
+def test_export_lines_parse_like_brute_force(spark, data_root, folder, chunk):
     rows = spark.read.parquet(os.path.join(data_root, folder, "csv_lines.parquet")).collect()
     lines = [(r.file_name, r.line_no, r.line) for r in rows]
-    expected = reference_parse(lines, len(RAW_CAMPAIGN_COLUMNS))
+    expected = brute_force_parse(lines, len(RAW_CAMPAIGN_COLUMNS))
     assert spark_parse(spark, lines, chunk) == expected
     assert expected[0]
 
@@ -124,7 +124,7 @@ def test_hand_written_documents(spark):
         ("c.csv", 4, 'p10,"' + '""' * 2001),
         ("c.csv", 5, ",".join(["z"] * 2000) + '",' + tail),
     ]
-    expected = reference_parse(lines, len(RAW_CAMPAIGN_COLUMNS))
+    expected = brute_force_parse(lines, len(RAW_CAMPAIGN_COLUMNS))
     assert spark_parse(spark, lines, 2) == expected
     accepted = {r[2]: r for r in expected[0]}
     assert accepted["p1"][3] == 'say "hi", ok'
