@@ -16,10 +16,16 @@ Stages, fitted on training rows only:
 Fitted state lives on the driver only as far as Spark ML keeps it there: the
 vocabulary (bounded by its size), IDF weights and coefficients. Gradients are
 tree-aggregated across executors.
+
+Tuning varies only the classifier, so the feature stages are fitted once per
+set of rows (the tuning share, each fold, all training rows) and the candidate
+classifiers are fitted on the cached features; the result equals fitting the
+whole pipeline per candidate, with far fewer passes over the text.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -36,11 +42,11 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgeflow.operators.features import MAX_VOCABULARY, english_stop_words
+from pledgeflow.operators.split import key_bucket
 
 LABEL = "final_status"
 # Input columns of the classifier, named as in the stored classifier input.
@@ -51,6 +57,8 @@ FEATURES = "features"
 # Regularization used when tuning the elastic-net mix, and the candidate mixes.
 TUNING_REG = 0.01
 ELASTIC_NET_GRID = [0.0, 0.5, 1.0]
+# Salt of the key hash that picks the tuning hold-out inside the training rows.
+HOLDOUT_SALT = "holdout"
 # P(1) above this predicts 1; equal to class thresholds 0.7 and 0.3.
 DECISION_THRESHOLD = 0.3
 MISSING_NUMBER = -1
@@ -71,8 +79,8 @@ def fill_stage() -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, coalesce({TEXT}, '') AS text_filled, {fills} FROM __THIS__")
 
 
-def build_pipeline(settings: ClassifierSettings | None = None) -> tuple[Pipeline, LogisticRegression]:
-    """The unfitted pipeline and its classifier stage (for parameter grids)."""
+def feature_stages(settings: ClassifierSettings | None = None) -> list:
+    """The unfitted feature stages, from raw columns to the assembled ``features`` vector."""
     s = settings or ClassifierSettings()
     tokenizer = RegexTokenizer(
         inputCol="text_filled", outputCol="tokens_raw", pattern="\\W+", gaps=True, toLowercase=True, minTokenLength=1
@@ -97,7 +105,13 @@ def build_pipeline(settings: ClassifierSettings | None = None) -> tuple[Pipeline
         inputCols=["tfidf", *[f"{c}_filled" for c in NUMERIC], *[f"{c}_vec" for c in CATEGORIES]],
         outputCol=FEATURES,
     )
-    lr = LogisticRegression(
+    return [fill_stage(), tokenizer, remover, counter, idf, indexer, encoder, assembler]
+
+
+def classifier_stage(settings: ClassifierSettings | None = None) -> LogisticRegression:
+    """The unfitted logistic regression, predicting 1 when P(1) > 0.3."""
+    s = settings or ClassifierSettings()
+    return LogisticRegression(
         featuresCol=FEATURES,
         labelCol=LABEL,
         maxIter=s.max_iter,
@@ -108,8 +122,12 @@ def build_pipeline(settings: ClassifierSettings | None = None) -> tuple[Pipeline
         fitIntercept=True,
         threshold=DECISION_THRESHOLD,
     )
-    stages = [fill_stage(), tokenizer, remover, counter, idf, indexer, encoder, assembler, lr]
-    return Pipeline(stages=stages), lr
+
+
+def build_pipeline(settings: ClassifierSettings | None = None) -> tuple[Pipeline, LogisticRegression]:
+    """The unfitted pipeline and its classifier stage."""
+    lr = classifier_stage(settings)
+    return Pipeline(stages=[*feature_stages(settings), lr]), lr
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -117,14 +135,41 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col(LABEL).isin(0, 1))
 
 
+@dataclass
+class FittedFeatures:
+    """Feature stages fitted on some rows, and those rows' features kept for classifier fits."""
+
+    model: PipelineModel
+    rows: DataFrame
+
+    def release(self) -> None:
+        self.rows.unpersist()
+
+
+def fit_features(train: DataFrame, settings: ClassifierSettings | None = None) -> FittedFeatures:
+    """Fit the feature stages on ``train`` and keep its ``[features, label]`` rows cached.
+
+    Several classifiers can then be fitted on the same features without
+    tokenizing and counting the text again.
+    """
+    model = Pipeline(stages=feature_stages(settings)).fit(train)
+    rows = model.transform(train).select(FEATURES, LABEL).persist()
+    return FittedFeatures(model=model, rows=rows)
+
+
+def with_classifier(features: FittedFeatures, settings: ClassifierSettings) -> PipelineModel:
+    """A full pipeline model: the fitted feature stages and a classifier fitted on their rows."""
+    lr_model = classifier_stage(settings).fit(features.rows)
+    return PipelineModel(stages=[*features.model.stages, lr_model])
+
+
 def fit(train: DataFrame, settings: ClassifierSettings | None = None) -> PipelineModel:
-    """Fit features and classifier on ``train`` (kept in memory and on disk during the fit)."""
-    pipeline, _ = build_pipeline(settings)
-    train = train.persist()
+    """Fit features and classifier on ``train``."""
+    features = fit_features(train, settings)
     try:
-        return pipeline.fit(train)
+        return with_classifier(features, settings or ClassifierSettings())
     finally:
-        train.unpersist()
+        features.release()
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
@@ -137,57 +182,84 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def tuning_grid(lr: LogisticRegression, mixes: list[float] = ELASTIC_NET_GRID):
-    return ParamGridBuilder().addGrid(lr.elasticNetParam, mixes).build()
+def _fit_candidates(features: FittedFeatures, mixes: list[float]) -> list[PipelineModel]:
+    """One classifier per elastic-net mix on the same cached features, fitted concurrently."""
+    settings = [ClassifierSettings(reg_param=TUNING_REG, elastic_net=m) for m in mixes]
+    with ThreadPoolExecutor(max_workers=max(1, len(mixes))) as pool:
+        return list(pool.map(lambda s: with_classifier(features, s), settings))
+
+
+def _best(metrics: list[float], mixes: list[float], higher_is_better: bool) -> int:
+    """Index of the best metric; ties go to the smallest mix."""
+    sign = -1.0 if higher_is_better else 1.0
+    return min(range(len(mixes)), key=lambda i: (sign * metrics[i], mixes[i]))
+
+
+@dataclass
+class Tuning:
+    """Metric of each candidate elastic-net mix and the chosen one."""
+
+    mixes: list[float]
+    metrics: list[float]
+    best: int
+
+    @property
+    def best_settings(self) -> ClassifierSettings:
+        return ClassifierSettings(reg_param=TUNING_REG, elastic_net=self.mixes[self.best])
 
 
-def tune_holdout(train: DataFrame, train_ratio: float = 0.8, seed: int = 42, mixes: list[float] = ELASTIC_NET_GRID):
+def tune_holdout(
+    train: DataFrame, key: str, train_percent: int = 80, mixes: list[float] = ELASTIC_NET_GRID
+) -> Tuning:
     """Hold-out tuning of the elastic-net mix by RMSE of the 0/1 prediction.
 
-    Each candidate pipeline is fitted on a seeded ``train_ratio`` share of
-    ``train`` and evaluated on the rest; the best (lowest RMSE, ties to the first,
-    smallest mix) is refitted on all of ``train``. Returns the tuning model.
+    The hold-out is a fixed ``train_percent`` share of ``train`` chosen by a hash
+    of ``key``. Features are fitted on that share (each candidate would fit the
+    same ones), each candidate classifier is fitted on them, and RMSE against the
+    label is measured on the rest. Lower is better; ties go to the smallest mix.
     """
-    pipeline, lr = build_pipeline(ClassifierSettings(reg_param=TUNING_REG))
+    bucket = key_bucket(key, HOLDOUT_SALT)
+    fit_rows = train.where(bucket < F.lit(train_percent))
+    check_rows = train.where(bucket >= F.lit(train_percent))
+    features = fit_features(fit_rows)
+    try:
+        models = _fit_candidates(features, mixes)
+    finally:
+        features.release()
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
-    tvs = TrainValidationSplit(
-        estimator=pipeline,
-        estimatorParamMaps=tuning_grid(lr, mixes),
-        evaluator=evaluator,
-        trainRatio=train_ratio,
-        seed=seed,
-        parallelism=len(mixes),
-    )
-    train = train.persist()
+    check_rows = check_rows.persist()
     try:
-        return tvs.fit(train), mixes
+        metrics = [float(evaluator.evaluate(m.transform(check_rows))) for m in models]
     finally:
-        train.unpersist()
+        check_rows.unpersist()
+    return Tuning(mixes=list(mixes), metrics=metrics, best=_best(metrics, mixes, higher_is_better=False))
 
 
-def tune_kfold(train: DataFrame, fold: str, folds: int = 5, mixes: list[float] = ELASTIC_NET_GRID):
+def tune_kfold(train: DataFrame, fold: str, folds: int = 5, mixes: list[float] = ELASTIC_NET_GRID) -> Tuning:
     """k-fold tuning of the elastic-net mix by area under the ROC curve of P(1).
 
-    Folds come from the ``fold`` column, so they repeat across runs. The best
-    candidate (highest mean AUC, ties to the smallest mix) is refitted on all rows.
+    Folds come from the ``fold`` column, so they repeat across runs. For each
+    fold, features are fitted once on the other folds and every candidate
+    classifier on them; the mean AUC over folds decides (ties to the smallest mix).
     """
-    pipeline, lr = build_pipeline(ClassifierSettings(reg_param=TUNING_REG))
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol=LABEL, metricName="areaUnderROC", numBins=0
     )
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=tuning_grid(lr, mixes),
-        evaluator=evaluator,
-        numFolds=folds,
-        foldCol=fold,
-        parallelism=len(mixes),
-    )
-    train = train.persist()
-    try:
-        return cv.fit(train), mixes
-    finally:
-        train.unpersist()
+    totals = [0.0] * len(mixes)
+    for k in range(folds):
+        features = fit_features(train.where(F.col(fold) != F.lit(k)))
+        try:
+            models = _fit_candidates(features, mixes)
+        finally:
+            features.release()
+        held_out = train.where(F.col(fold) == F.lit(k)).persist()
+        try:
+            for i, m in enumerate(models):
+                totals[i] += float(evaluator.evaluate(m.transform(held_out)))
+        finally:
+            held_out.unpersist()
+    metrics = [t / folds for t in totals]
+    return Tuning(mixes=list(mixes), metrics=metrics, best=_best(metrics, mixes, higher_is_better=True))
 
 
 def feature_names(model: PipelineModel) -> list[str]:

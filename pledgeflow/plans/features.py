@@ -16,6 +16,7 @@ from pledgeflow.operators import features as X
 from pledgeflow.operators import split as S
 from pledgeflow.operators.lookup import bounded
 from pledgeflow.operators.model import CATEGORIES, LABEL, NUMERIC, labelled
+from pledgeflow.session import spread
 from pledgeflow.sources.tables import TRAINING_SET, read_table
 
 KEY = "project_id"
@@ -34,7 +35,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``[*keep, tf]``: per-row counts of the stop-word-free tokens of ``text``."""
     keep = keep or [KEY]
-    terms = X.text_terms(df.select(*keep, "text"))
+    terms = X.text_terms(spread(df.select(*keep, "text")))
     return terms.select(*keep, term_frequencies("tokens").alias("tf"))
 
 

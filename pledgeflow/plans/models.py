@@ -71,31 +71,32 @@ def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(ML.fit(train), test)
 
 
-def _report(spark: SparkSession, mixes: list[float], metrics: list[float], metric: str, lower_is_better: bool):
-    values = [(-m if not lower_is_better else m) for m in metrics]
-    best = min(range(len(values)), key=lambda i: (values[i], mixes[i]))
+def _report(spark: SparkSession, tuning: ML.Tuning, metric: str) -> DataFrame:
     schema = StructType(
         [StructField("elastic_net", DoubleType()), StructField(metric, DoubleType()), StructField("chosen", BooleanType())]
     )
-    rows = [(float(mixes[i]), float(metrics[i]), i == best) for i in range(len(mixes))]
+    rows = [(float(m), float(v), i == tuning.best) for i, (m, v) in enumerate(zip(tuning.mixes, tuning.metrics))]
     return spark.createDataFrame(rows, schema)
 
 
 def tune_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of each elastic-net mix on an 80/20 hold-out of training rows; the best is refitted and saved."""
     train, _ = _training_sets(spark, data_dir)
-    tuned, mixes = ML.tune_holdout(train)
-    tuned.bestModel.write().overwrite().save(scratch_path(spark, "tuned_holdout_model"))
-    return _report(spark, mixes, list(tuned.validationMetrics), "rmse", lower_is_better=True)
+    tuning = ML.tune_holdout(train, KEY)
+    ML.fit(train, tuning.best_settings).write().overwrite().save(scratch_path(spark, "tuned_holdout_model"))
+    return _report(spark, tuning, "rmse")
 
 
 def tune_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean five-fold AUC of each elastic-net mix; the best is refitted on all training rows and saved."""
     train, _ = _training_sets(spark, data_dir)
-    train = train.withColumn("fold", S.fold_column(KEY, FOLDS))
-    tuned, mixes = ML.tune_kfold(train, "fold", FOLDS)
-    tuned.bestModel.write().overwrite().save(scratch_path(spark, "tuned_kfold_model"))
-    return _report(spark, mixes, list(tuned.avgMetrics), "mean_auc", lower_is_better=False)
+    train = train.withColumn("fold", S.fold_column(KEY, FOLDS)).persist()
+    try:
+        tuning = ML.tune_kfold(train, "fold", FOLDS)
+        ML.fit(train, tuning.best_settings).write().overwrite().save(scratch_path(spark, "tuned_kfold_model"))
+    finally:
+        train.unpersist()
+    return _report(spark, tuning, "mean_auc")
 
 
 def _score_both(first: PipelineModel, second: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -176,8 +177,14 @@ def train_and_evaluate_rows(rows: DataFrame, model_path: str) -> TrainingRun:
     train, test = split_sets(rows)
     train = train.persist()
     try:
-        base = ML.fit(train)
-        tuned = ML.tune_holdout(train)[0].bestModel
+        # Base and tuned models share the feature stages fitted on all training rows.
+        features = ML.fit_features(train)
+        try:
+            base = ML.with_classifier(features, ML.ClassifierSettings())
+            tuning = ML.tune_holdout(train, KEY)
+            tuned = ML.with_classifier(features, tuning.best_settings)
+        finally:
+            features.release()
     finally:
         train.unpersist()
     tuned.write().overwrite().save(model_path)

@@ -45,3 +45,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's default parallelism when it has fewer partitions.
+
+    A small table stored as one Parquet row group is read by a single task;
+    heavy per-row work (tokenizing, model fitting) then runs on one core. Inputs
+    that already have enough partitions are returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -82,3 +82,22 @@ def test_score_open_campaigns_scores_every_row(spark, small_dir):
     n_open = duck_rows(duck(small_dir), "SELECT count(*) FROM open_campaigns")[0][0]
     assert len(rows) == n_open
     assert all(r.prediction == (1 if r.probability > 0.3 else 0) for r in rows)
+
+
+def test_shared_features_equal_a_full_pipeline_per_candidate(spark, small_dir):
+    from pledgeflow.operators import model as ML
+
+    train, test = plans._training_sets(spark, small_dir)
+    settings = ML.ClassifierSettings(reg_param=ML.TUNING_REG, elastic_net=0.5)
+    pipeline, _ = ML.build_pipeline(settings)
+    whole = pipeline.fit(train)
+    features = ML.fit_features(train)
+    try:
+        shared = ML.with_classifier(features, settings)
+    finally:
+        features.release()
+    a = {r.project_id: (r.probability, r.prediction) for r in ML.score(whole, test, ["project_id"]).collect()}
+    b = {r.project_id: (r.probability, r.prediction) for r in ML.score(shared, test, ["project_id"]).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert math.isclose(a[k][0], b[k][0], rel_tol=1e-9, abs_tol=1e-12) and a[k][1] == b[k][1]
