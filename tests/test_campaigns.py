@@ -135,3 +135,27 @@ def test_goal_deciles_by_outcome_rank_error(spark, medium_dir):
         lo = sum(v < r.goal for v in values)
         hi = sum(v <= r.goal for v in values)
         assert lo - 0.01 * n <= r.p * n <= hi + 0.01 * n
+
+
+def test_csv_escape_modes(spark, scratch):
+    from pledgeflow.sources import files
+
+    # A made-up two-line CSV file with a doubled quote inside a quoted field.
+    path = f"{scratch}/quoted.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('id,d,g\n1,"say ""hi"", ok",20.0\n')
+    doubled = files.read_csv(spark, path, ["id", "d", "g"]).first()
+    assert doubled.d == 'say "hi", ok' and doubled.g == "20.0"
+    backslash = files.read_csv_backslash_escape(spark, path, ["id", "d", "g"]).first()
+    assert backslash.g != "20.0"
+
+
+def test_csv_write_read_keeps_empty_null_and_spaces(spark, scratch):
+    from pledgeflow.sources import files
+
+    # Made-up rows with the characters CSV quoting must survive.
+    rows = [("a", ""), ("b", None), ("c", ' x "y", z '), ("d", "two\nlines")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    files.write_csv(df, f"{scratch}/out")
+    back = files.read_csv(spark, f"{scratch}/out", ["k", "v"])
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

@@ -95,3 +95,12 @@ def test_random_split_is_complete_seeded_and_near_eighty_percent(spark, medium_d
     n_train = sum(r.split == "train" for r in first)
     assert abs(n_train - 0.8 * labelled) <= 4 * (0.16 * labelled) ** 0.5
     assert {r.split for r in first} <= {"train", "test"}
+
+
+def test_one_hot_keep_slots_for_unseen_and_null(spark):
+    index = X.category_index(spark.createDataFrame([(v,) for v in "abacba"], "c string"), "c")
+    rows = spark.createDataFrame([("a",), ("b",), ("c",), ("z",), (None,)], "c string")
+    kept = {r.c: (r.slot, r.size) for r in X.one_hot_slots(rows, "c", index, "slot", "size", drop_last=False).collect()}
+    assert kept == {"a": (0, 3), "b": (1, 3), "c": (2, 3), "z": (None, 3), None: (None, 3)}
+    dropped = {r.c: r.slot for r in X.one_hot_slots(rows, "c", index, "slot", "size", drop_last=True).collect()}
+    assert dropped == {"a": 0, "b": 1, "c": None, "z": None, None: None}
