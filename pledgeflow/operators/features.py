@@ -4,9 +4,10 @@ These compute the same values as the fitted Spark ML stages of the classifier
 (``pledgeflow.operators.model``), but as rows, so reports can name each term and
 category. Per-document term counts are computed inside each row (sort and run
 lengths), so counting needs no shuffle; corpus statistics are one hash
-aggregation with a map-side phase. Lookups of the vocabulary and category
-indexes are ordinary joins: adaptive execution broadcasts them when their
-measured size is small and falls back to a sort-merge join when it is not.
+aggregation with a map-side phase. Lookups of the vocabulary, IDF weights and
+category indexes go through ``pledgeflow.operators.lookup.bounded``: they are
+broadcast only after their measured size proves small, because their keys (a
+frequent term, a dominant country) can be hot.
 """
 
 from __future__ import annotations
