@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pledgeflow.functions.stopwords import ENGLISH_STOP_WORDS
 from pledgeflow.functions.text import with_term_frequencies, word_tokens
 from pledgeflow.operators.lookup import bounded
-from pledgeflow.operators.ranking import global_rank
+from pledgeflow.operators.ranking import global_rank, largest
+from pledgeflow.session import cut_lineage
 
 # Largest vocabulary the classifier keeps, by total term count.
 MAX_VOCABULARY = 262144
@@ -77,11 +78,11 @@ def fit_vocabulary(docs: DataFrame, tf: str = "tf", vocab_size: int = MAX_VOCABU
     """``[term, doc_freq, total_count]`` of the kept terms.
 
     Keeps terms in at least ``min_df`` documents, then the ``vocab_size`` with the
-    highest total count (ties by term). The top-k step holds at most
-    ``vocab_size`` rows per task, the same bound the fitted vocabulary has.
+    highest total count (ties at the cut-off by term). The cut-off is found from a
+    histogram of counts, so no task gathers ``vocab_size`` rows from every other.
     """
-    stats = corpus_term_stats(docs, tf).where(F.col("doc_freq") >= F.lit(min_df))
-    return stats.orderBy(F.col("total_count").desc(), F.col("term").asc()).limit(vocab_size)
+    stats = cut_lineage(corpus_term_stats(docs, tf).where(F.col("doc_freq") >= F.lit(min_df)))
+    return largest(stats, "total_count", "term", vocab_size)
 
 
 def idf_weights(vocabulary: DataFrame, n_docs: int) -> DataFrame:

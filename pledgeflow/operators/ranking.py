@@ -49,3 +49,28 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     return numbered.join(F.broadcast(offsets), "__rank_part").select(
         (F.col("__rank_offset") + F.col("__rank_pos") + F.lit(1)).alias(rank_col), *cols
     )
+
+
+def largest(df: DataFrame, value: str, tiebreak: str, k: int) -> DataFrame:
+    """The ``k`` rows with the largest integer ``value``, ties at the cut-off by ``tiebreak``.
+
+    For a large ``k`` a per-task top-k would merge up to k rows from every task
+    in one place. Instead: count rows per distinct value (at most about
+    sqrt(2 * sum of values) distinct values when values are counts), find the
+    cut-off value with a running sum over that small table, keep every row above
+    it, and fill the rest from the rows at the cut-off in ``tiebreak`` order with
+    a distributed rank. Only one row (the cut-off) reaches the driver.
+    """
+    per_value = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per distinct value, so this window runs over a small table.
+    cumulative = per_value.select(value, "__n", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__above"))
+    cut = cumulative.where((F.col("__above") < F.lit(k)) & (F.col("__above") + F.col("__n") >= F.lit(k))).first()
+    if cut is None:
+        return df
+    threshold, above = cut[value], int(cut["__above"])
+    kept = df.where(F.col(value) > F.lit(threshold))
+    tied = df.where(F.col(value) == F.lit(threshold))
+    ranked = global_rank(tied, [F.col(tiebreak).asc()], "__tie_rank")
+    fill = ranked.where(F.col("__tie_rank") <= F.lit(k - above)).drop("__tie_rank")
+    return kept.unionByName(fill)

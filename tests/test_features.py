@@ -104,3 +104,13 @@ def test_one_hot_keep_slots_for_unseen_and_null(spark):
     assert kept == {"a": (0, 3), "b": (1, 3), "c": (2, 3), "z": (None, 3), None: (None, 3)}
     dropped = {r.c: r.slot for r in X.one_hot_slots(rows, "c", index, "slot", "size", drop_last=True).collect()}
     assert dropped == {"a": 0, "b": 1, "c": None, "z": None, None: None}
+
+
+def test_largest_keeps_top_counts_and_breaks_ties_by_term(spark):
+    from pledgeflow.operators.ranking import largest
+
+    rows = [("a", 9), ("b", 7), ("c", 7), ("d", 5), ("e", 5), ("f", 5), ("g", 1)]
+    df = spark.createDataFrame(rows, "term string, total_count bigint").repartition(3)
+    for k, want in [(1, "a"), (3, "abc"), (4, "abcd"), (5, "abcde"), (7, "abcdefg"), (50, "abcdefg")]:
+        got = "".join(sorted(r.term for r in largest(df, "total_count", "term", k).collect()))
+        assert got == want
