@@ -235,30 +235,44 @@ def tune_holdout(
     return Tuning(mixes=list(mixes), metrics=metrics, best=_best(metrics, mixes, higher_is_better=False))
 
 
-def tune_kfold(train: DataFrame, fold: str, folds: int = 5, mixes: list[float] = ELASTIC_NET_GRID) -> Tuning:
+def tune_kfold(
+    train: DataFrame, fold: str, folds: int = 5, mixes: list[float] = ELASTIC_NET_GRID, parallelism: int | None = None
+) -> Tuning:
     """k-fold tuning of the elastic-net mix by area under the ROC curve of P(1).
 
     Folds come from the ``fold`` column, so they repeat across runs. For each
     fold, features are fitted once on the other folds and every candidate
-    classifier on them; the mean AUC over folds decides (ties to the smallest mix).
+    classifier on them; the mean AUC over folds decides (ties to the smallest
+    mix). A fold whose held-out rows hold only one class has no AUC and is left
+    out of the mean (0.5 when no fold has both classes). Up to ``parallelism``
+    folds (default: all) are fitted concurrently.
     """
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol=LABEL, metricName="areaUnderROC", numBins=0
     )
-    totals = [0.0] * len(mixes)
-    for k in range(folds):
+
+    def fold_metrics(k: int) -> list[float] | None:
+        held_out = train.where(F.col(fold) == F.lit(k))
+        classes = held_out.agg(F.count_distinct(LABEL)).first()[0]
+        if classes < 2:
+            return None
         features = fit_features(train.where(F.col(fold) != F.lit(k)))
         try:
             models = _fit_candidates(features, mixes)
         finally:
             features.release()
-        held_out = train.where(F.col(fold) == F.lit(k)).persist()
+        held_out = held_out.persist()
         try:
-            for i, m in enumerate(models):
-                totals[i] += float(evaluator.evaluate(m.transform(held_out)))
+            return [float(evaluator.evaluate(m.transform(held_out))) for m in models]
         finally:
             held_out.unpersist()
-    metrics = [t / folds for t in totals]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or folds)) as pool:
+        per_fold = [f for f in pool.map(fold_metrics, range(folds)) if f is not None]
+    if per_fold:
+        metrics = [sum(f[i] for f in per_fold) / len(per_fold) for i in range(len(mixes))]
+    else:
+        metrics = [0.5] * len(mixes)
     return Tuning(mixes=list(mixes), metrics=metrics, best=_best(metrics, mixes, higher_is_better=True))
 
 

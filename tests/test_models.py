@@ -101,3 +101,28 @@ def test_shared_features_equal_a_full_pipeline_per_candidate(spark, small_dir):
     assert a.keys() == b.keys()
     for k in a:
         assert math.isclose(a[k][0], b[k][0], rel_tol=1e-9, abs_tol=1e-12) and a[k][1] == b[k][1]
+
+
+def test_tune_kfold_chooses_the_best_mean_auc(spark, small_dir):
+    rows = plans.tune_kfold(spark, small_dir).collect()
+    assert sorted(r.elastic_net for r in rows) == [0.0, 0.5, 1.0]
+    assert all(0.0 <= r.mean_auc <= 1.0 for r in rows)
+    best = max(rows, key=lambda r: (r.mean_auc, -r.elastic_net))
+    assert best.chosen and sum(r.chosen for r in rows) == 1
+
+
+def test_kfold_skips_single_class_folds(spark):
+    from pledgeflow.operators import model as ML
+
+    # Made-up campaigns: fold 0 holds only label 1, so it has no AUC.
+    rows = [
+        (f"p{i}", f"word{i % 3} story", "US", "USD", 30, 5, 1000 * (i % 7), i % 2 if i % 5 else 1, i % 5)
+        for i in range(60)
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "project_id string, text string, country2 string, currency2 string, days_campaign int, "
+        "hours_prepa int, goal int, final_status int, fold int",
+    )
+    tuning = ML.tune_kfold(df, "fold", 5)
+    assert all(0.0 <= m <= 1.0 for m in tuning.metrics)
