@@ -1,7 +1,9 @@
 """Column expressions over text: word splitting, campaign-text merging, tokenizing.
 
-All are native Spark SQL expressions, so they run inside whole-stage code
-generation and never ship rows to Python.
+All are native Spark SQL expressions evaluated in the JVM; rows never go to
+Python. Splits, lower-casing and concatenation are code-generated; the array
+higher-order functions (``filter``, ``transform``) are evaluated per row by the
+interpreter, still inside the same task.
 """
 
 from __future__ import annotations
