@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +29,19 @@ def approx_distinct(df: DataFrame, column: str, out: str, rsd: float = DISTINCT_
 
 
 def _partition_top(keep: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = []
         for batch in batches:
-            vc = batch["word"].value_counts(sort=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
+            counted = pc.value_counts(batch.column(0))
+            partial.append(pa.table({"word": counted.field("values"), "count": counted.field("counts")}))
+        if not partial:
             return
-        kept = counts.nlargest(keep)
-        yield pd.DataFrame({"word": kept.index.astype(object), "count": kept.to_numpy().astype("int64")})
+        merged = pa.concat_tables(partial).group_by("word").aggregate([("count", "sum")])
+        kept = merged.take(pc.select_k_unstable(merged, keep, sort_keys=[("count_sum", "descending")]))
+        yield pa.RecordBatch.from_arrays(
+            [kept.column("word").combine_chunks(), kept.column("count_sum").combine_chunks().cast(pa.int64())],
+            names=["word", "count"],
+        )
 
     return summarize
 
@@ -50,6 +55,6 @@ def approx_top_words(words: DataFrame, k: int = 10, keep: int = KEEP_PER_PARTITI
     ``total / (keep + 1)``; any word whose count exceeds the k-th highest by more
     than that is listed. Ties by word in binary order.
     """
-    summaries = words.select("word").mapInPandas(_partition_top(keep), "word string, count bigint")
+    summaries = words.select("word").mapInArrow(_partition_top(keep), "word string, count bigint")
     merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
     return top_k(merged, [F.col("count").desc(), F.col("word").asc()], k)
