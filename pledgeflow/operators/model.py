@@ -5,7 +5,8 @@ Stages, fitted on training rows only:
 1. fill: null text becomes '' and null day counts and goal become -1, so
    unfinished campaigns with missing fields score instead of failing;
 2. tokenize at non-word characters, lower-cased; 3. remove English stop words;
-4. count terms (vocabulary of at most 262,144 terms by corpus count);
+4. count terms (vocabulary of at most 262,144 terms by corpus count, chosen by
+   a distributed cut-off so only the vocabulary itself reaches the driver);
 5. weight by ``ln((N + 1) / (df + 1))``;
 6. index country and currency by frequency, unseen values kept as an extra index;
 7. one-hot encode both (the extra index is dropped, so unseen values are all zero);
@@ -34,6 +35,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
+    CountVectorizerModel,
     OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
@@ -45,7 +47,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pledgeflow.functions.text import term_frequencies
 from pledgeflow.operators.features import MAX_VOCABULARY, english_stop_words
+from pledgeflow.operators.features import fit_vocabulary as fit_corpus_vocabulary
 from pledgeflow.operators.split import key_bucket
 
 LABEL = "final_status"
@@ -146,13 +150,34 @@ class FittedFeatures:
         self.rows.unpersist()
 
 
+def fit_vocabulary(tokens: DataFrame, settings: ClassifierSettings) -> CountVectorizerModel:
+    """The term-count stage, with its vocabulary chosen by a distributed cut-off.
+
+    ``CountVectorizer.fit`` gathers each partition's top terms on the driver,
+    up to the vocabulary size from every partition. Here the kept terms are
+    found from a histogram of term counts (``features.fit_vocabulary``) and only
+    the final vocabulary, at most ``vocab_size`` terms, reaches the driver; it is
+    ordered by corpus count, ties by term.
+    """
+    docs = tokens.select(term_frequencies("tokens").alias("tf"))
+    kept = fit_corpus_vocabulary(docs, "tf", settings.vocab_size, int(settings.min_df))
+    ranked = sorted(((r.total_count, r.term) for r in kept.select("term", "total_count").collect()), key=lambda x: (-x[0], x[1]))
+    return CountVectorizerModel.from_vocabulary([t for _, t in ranked], inputCol="tokens", outputCol="tf", minTF=1.0)
+
+
 def fit_features(train: DataFrame, settings: ClassifierSettings | None = None) -> FittedFeatures:
     """Fit the feature stages on ``train`` and keep its ``[features, label]`` rows cached.
 
     Several classifiers can then be fitted on the same features without
     tokenizing and counting the text again.
     """
-    model = Pipeline(stages=feature_stages(settings)).fit(train)
+    s = settings or ClassifierSettings()
+    stages = feature_stages(s)
+    text = PipelineModel(stages=stages[:3])
+    tokens = text.transform(train)
+    counter = fit_vocabulary(tokens, s)
+    rest = Pipeline(stages=stages[4:]).fit(counter.transform(tokens))
+    model = PipelineModel(stages=[*text.stages, counter, *rest.stages])
     rows = model.transform(train).select(FEATURES, LABEL).persist()
     return FittedFeatures(model=model, rows=rows)
 
