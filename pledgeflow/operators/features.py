@@ -12,6 +12,8 @@ frequent term, a dominant country) can be hot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,14 +76,23 @@ def corpus_term_stats(docs: DataFrame, tf: str = "tf") -> DataFrame:
     )
 
 
-def fit_vocabulary(docs: DataFrame, tf: str = "tf", vocab_size: int = MAX_VOCABULARY, min_df: int = 1) -> DataFrame:
+def fit_vocabulary(
+    docs: DataFrame,
+    tf: str = "tf",
+    vocab_size: int = MAX_VOCABULARY,
+    min_df: int = 1,
+    materialize: Callable[[DataFrame], DataFrame] = cut_lineage,
+) -> DataFrame:
     """``[term, doc_freq, total_count]`` of the kept terms.
 
     Keeps terms in at least ``min_df`` documents, then the ``vocab_size`` with the
     highest total count (ties at the cut-off by term). The cut-off is found from a
     histogram of counts, so no task gathers ``vocab_size`` rows from every other.
+    The corpus statistics are read several times, so ``materialize`` stores them
+    first: a reliable checkpoint by default, or a cache when the caller collects
+    the result at once and can release it.
     """
-    stats = cut_lineage(corpus_term_stats(docs, tf).where(F.col("doc_freq") >= F.lit(min_df)))
+    stats = materialize(corpus_term_stats(docs, tf).where(F.col("doc_freq") >= F.lit(min_df)))
     return largest(stats, "total_count", "term", vocab_size)
 
 

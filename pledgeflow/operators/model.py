@@ -160,8 +160,19 @@ def fit_vocabulary(tokens: DataFrame, settings: ClassifierSettings) -> CountVect
     ordered by corpus count, ties by term.
     """
     docs = tokens.select(term_frequencies("tokens").alias("tf"))
-    kept = fit_corpus_vocabulary(docs, "tf", settings.vocab_size, int(settings.min_df))
-    ranked = sorted(((r.total_count, r.term) for r in kept.select("term", "total_count").collect()), key=lambda x: (-x[0], x[1]))
+    cached: list[DataFrame] = []
+
+    def keep_in_cache(stats: DataFrame) -> DataFrame:
+        cached.append(stats.persist())
+        return cached[-1]
+
+    try:
+        kept = fit_corpus_vocabulary(docs, "tf", settings.vocab_size, int(settings.min_df), keep_in_cache)
+        rows = kept.select("term", "total_count").collect()
+    finally:
+        for df in cached:
+            df.unpersist()
+    ranked = sorted(((r.total_count, r.term) for r in rows), key=lambda x: (-x[0], x[1]))
     return CountVectorizerModel.from_vocabulary([t for _, t in ranked], inputCol="tokens", outputCol="tf", minTF=1.0)
 
 
