@@ -183,11 +183,12 @@ def fit_features(train: DataFrame, settings: ClassifierSettings | None = None) -
     tokenizing and counting the text again.
     """
     s = settings or ClassifierSettings()
-    stages = feature_stages(s)
-    text = PipelineModel(stages=stages[:3])
+    # The term-count estimator is replaced by a stage with a distributed vocabulary.
+    fill, tokenizer, remover, _term_counts, *weighting_and_codes = feature_stages(s)
+    text = PipelineModel(stages=[fill, tokenizer, remover])
     tokens = text.transform(train)
     counter = fit_vocabulary(tokens, s)
-    rest = Pipeline(stages=stages[4:]).fit(counter.transform(tokens))
+    rest = Pipeline(stages=weighting_and_codes).fit(counter.transform(tokens))
     model = PipelineModel(stages=[*text.stages, counter, *rest.stages])
     rows = model.transform(train).select(FEATURES, LABEL).persist()
     return FittedFeatures(model=model, rows=rows)
