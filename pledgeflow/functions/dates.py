@@ -20,14 +20,27 @@ def _col(c: Column | str) -> Column:
 def epoch_to_utc_string(c: Column | str) -> Column:
     """``'yyyy-MM-dd HH:mm:ss'`` in UTC for epoch seconds; null outside years 1 to 9999.
 
-    The seconds are added to a zone-less timestamp, so the session time zone never
-    enters: 86399 -> ``'1970-01-01 23:59:59'`` everywhere.
+    Built from the UTC day number (a DATE, which carries no zone) and the
+    seconds within that day, so the session time zone never enters, not even
+    through a daylight-saving gap: 86399 -> ``'1970-01-01 23:59:59'`` everywhere.
     """
-    secs = _col(c).cast("bigint")
-    in_range = secs.between(F.lit(MIN_EPOCH), F.lit(MAX_EPOCH))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    ts = F.timestamp_add("SECOND", F.when(in_range, secs), epoch)
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    raw = _col(c).cast("bigint")
+    # Out-of-range values become null before any arithmetic, so nothing can overflow.
+    secs = F.when(raw.between(F.lit(MIN_EPOCH), F.lit(MAX_EPOCH)), raw)
+    day = utc_day(secs)
+    of_day = secs - day * F.lit(SECONDS_PER_DAY)
+
+    def two_digits(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    date = F.date_add(F.lit("1970-01-01").cast("date"), day.cast("int")).cast("string")
+    clock = F.concat_ws(
+        ":",
+        two_digits(F.floor(of_day / F.lit(3600))),
+        two_digits(F.floor(of_day / F.lit(60)) % F.lit(60)),
+        two_digits(of_day % F.lit(60)),
+    )
+    return F.concat(date, F.lit(" "), clock)
 
 
 def utc_day(c: Column | str) -> Column:

@@ -85,6 +85,14 @@ def test_epochs_ignore_session_zone(spark, zone):
         df = spark.createDataFrame([(86399, 86400), (0, 86399), (-1, 0)], "a bigint, b bigint")
         got = df.select(epoch_to_utc_string("a"), day_span("b", "a")).collect()
         assert [tuple(r) for r in got] == [("1970-01-01 23:59:59", 1), ("1970-01-01 00:00:00", 0), ("1969-12-31 23:59:59", 1)]
+        # 2010-03-14 10:30:00 UTC is 02:30 in Los Angeles, a time skipped by daylight saving.
+        edges = spark.createDataFrame([(1268562600,), (-62135596800,), (253402300799,), (253402300800,)], "a bigint")
+        assert [r[0] for r in edges.select(epoch_to_utc_string("a")).collect()] == [
+            "2010-03-14 10:30:00",
+            "0001-01-01 00:00:00",
+            "9999-12-31 23:59:59",
+            None,
+        ]
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
 
