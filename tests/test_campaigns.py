@@ -167,3 +167,16 @@ def test_csv_write_read_keeps_empty_null_and_spaces(spark, scratch):
     files.write_csv(df, f"{scratch}/out")
     back = files.read_csv(spark, f"{scratch}/out", ["k", "v"])
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_preparation_job_reads_csv_exports_like_parquet(spark, small_dir, scratch):
+    from pledgeflow.plans import prepare
+    from pledgeflow.sources import files
+
+    exported = f"{scratch}/export"
+    files.write_csv(plans.raw_campaigns(spark, small_dir), exported)
+    from_csv = prepare.run(spark, exported, f"{scratch}/from_csv", input_format="csv")
+    from_parquet = prepare.run(spark, f"{small_dir}/campaigns.parquet", f"{scratch}/from_parquet")
+    assert rows_of(from_csv.prepared) == rows_of(from_parquet.prepared)
+    assert rows_of(from_csv.shape) == rows_of(from_parquet.shape)
+    assert rows_of(from_csv.numeric_summary) == rows_of(from_parquet.numeric_summary)
