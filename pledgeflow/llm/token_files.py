@@ -36,7 +36,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 #: Text bytes meant for one file; a file is read as one value.
 FILE_TEXT_BYTES = 16_000_000
-#: Words whose ids a worker remembers at most. It starts afresh beyond them.
+#: Words whose ids a worker remembers at most; words first met later are encoded in each text.
 REMEMBERED_WORDS = 400_000
 
 _LENGTH, _CHECK, _HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
@@ -73,34 +73,43 @@ def read_record(data: bytes | memoryview, offset: int = 0) -> tuple[int | None,
 
 
 class WordEncoder:
-    """Encodes whole texts with a byte-level BPE tokenizer, each different word once.
+    """Encodes whole texts with a byte-level BPE tokenizer, each frequent word once.
 
     The tokenizer never merges across a single space between two other characters, so the
     ids of a text are those of its first word followed by those of every later word with
-    its space. Texts with other white space beside a space go through the tokenizer whole.
+    its space. The words of a text that are not yet known are encoded together; a token
+    that begins with a space begins a word. Texts with other white space beside a space go
+    through the tokenizer whole.
     """
 
     def __init__(self, tokenizer_path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self._begins_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        space = self._tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        self._begins_word[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith(space)]] = True
+        self.width = 2 if len(self._begins_word) <= 1 << 16 else 4
         self._known: dict[str, bytes] = {}
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in encoded]
+    def _ids(self, text: str) -> np.ndarray:
+        encoded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded[0].ids, f"<u{self.width}")
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         new = list(set(rest).difference(self._known))
-        if any(not word or word[0].isspace() or word[-1].isspace() for word in new) or first[-1:].isspace() or not first:
-            return self._packed([text])[0]
-        if new:
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-                new = list(set(rest))
-            self._known.update(zip(new, self._packed([f" {word}" for word in new]), strict=True))
-        return self._packed([first])[0] + b"".join(map(self._known.__getitem__, rest))
+        if not first or first[-1].isspace() or any(not word or word[0].isspace() or word[-1].isspace() for word in new):
+            return self._ids(text).tobytes()
+        ids = self._ids(" ".join([first, *new]))
+        packed = ids.tobytes()
+        cuts = (np.flatnonzero(self._begins_word[ids]) * self.width).tolist()
+        words = {word: packed[start:end] for word, start, end in zip(new, cuts, [*cuts[1:], len(packed)], strict=True)}
+        if len(self._known) < REMEMBERED_WORDS:
+            self._known |= words
+            words = self._known
+        else:
+            words |= {word: self._known[word] for word in set(rest).difference(words)}
+        return packed[: cuts[0] if cuts else len(packed)] + b"".join(map(words.__getitem__, rest))
 
 
 @cache
