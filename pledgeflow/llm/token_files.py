@@ -21,6 +21,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -102,14 +103,14 @@ class WordEncoder:
             return self._ids(text).tobytes()
         ids = self._ids(" ".join([first, *new]))
         packed = ids.tobytes()
-        cuts = (np.flatnonzero(self._begins_word[ids]) * self.width).tolist()
-        words = {word: packed[start:end] for word, start, end in zip(new, cuts, [*cuts[1:], len(packed)], strict=True)}
+        cuts = [*(np.flatnonzero(self._begins_word[ids]) * self.width).tolist(), len(packed)]
+        words = {word: packed[start:end] for word, (start, end) in zip(new, pairwise(cuts), strict=True)}
         if len(self._known) < REMEMBERED_WORDS:
             self._known |= words
             words = self._known
         else:
             words |= {word: self._known[word] for word in set(rest).difference(words)}
-        return packed[: cuts[0] if cuts else len(packed)] + b"".join(map(words.__getitem__, rest))
+        return packed[: cuts[0]] + b"".join(map(words.__getitem__, rest))
 
 
 @cache
