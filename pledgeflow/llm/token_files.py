@@ -104,13 +104,12 @@ class WordEncoder:
         ids = self._ids(" ".join([first, *new]))
         packed = ids.tobytes()
         cuts = [*(np.flatnonzero(self._begins_word[ids]) * self.width).tolist(), len(packed)]
-        words = {word: packed[start:end] for word, (start, end) in zip(new, pairwise(cuts), strict=True)}
-        if len(self._known) < REMEMBERED_WORDS:
-            self._known |= words
-            words = self._known
-        else:
-            words |= {word: self._known[word] for word in set(rest).difference(words)}
-        return packed[: cuts[0]] + b"".join(map(words.__getitem__, rest))
+        self._known |= {word: packed[start:end] for word, (start, end) in zip(new, pairwise(cuts), strict=True)}
+        out = packed[: cuts[0]] + b"".join(map(self._known.__getitem__, rest))
+        if len(self._known) > REMEMBERED_WORDS:
+            for word in new:
+                del self._known[word]
+        return out
 
 
 @cache
