@@ -9,9 +9,10 @@ A file is a run of records in ascending document order. Each record is
     line feed                 1 byte
 
 Checksums are CRC-32, rotated and shifted so that a stored checksum never equals that of
-data which contains it. The index is a Parquet table beside the files: document, file,
-byte offset and number of ids. With it a reader jumps to any record. Both are written by
-Spark's own writers, so they commit whole or not at all and may live in any store.
+data which contains it. The index is a Parquet table beside the files, made by reading
+them back: document, file, byte offset, number of ids, their checksum, and the ids before
+them in the file. With it a reader jumps to any record. Both are written by Spark's own
+writers, so they commit whole or not at all and may live in any store.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ END_ID = 0
 #: Text bytes meant for one file; a file is read as one value.
 FILE_TEXT_BYTES = 16_000_000
 #: Words whose ids a worker remembers at most; words first met later are encoded in each text.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 
 _LENGTH, _CHECK, _HEADER = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
 _NO_ID = 0x80
@@ -172,7 +173,7 @@ def write_token_files(
     # The text writer stores the bytes as they are and ends each record with a line feed.
     record = _records(F.col("doc_id"), F.col("text"), tokenizer_path)
     ordered.select(record.cast("string").alias("record")).write.text(f"{folder}/records")
-    scan_records(spark, f"{folder}/records").select("doc_id", "file", "offset", "n_tokens").write.parquet(f"{folder}/index")
+    scan_records(spark, f"{folder}/records").write.parquet(f"{folder}/index")
 
 
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -180,12 +181,11 @@ def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     folder = scratch_path(spark, "token-files")
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     write_token_files(read_table(spark, data_dir, "documents"), folder, os.path.join(tokenizer_dir, TOKENIZER_FILE))
-    # One row for each file.
-    files = spark.read.parquet(f"{folder}/index").groupBy("file").agg(F.sum("n_tokens").alias("total"))
+    index = spark.read.parquet(f"{folder}/index")
+    # One row for each file. The names of the files follow the order of the documents.
+    files = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    return (
-        scan_records(spark, f"{folder}/records")
-        .join(F.broadcast(files), "file")
-        .select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    return index.join(F.broadcast(files), "file").select(
+        "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
     )
