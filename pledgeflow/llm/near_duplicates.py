@@ -37,12 +37,14 @@ REGISTERS = BANDS * BAND_REGISTERS
 SCALE, TRUNCATED = 1.001, 32767
 #: Percent of the union that two sets must share.
 SIMILARITY = 80
-#: Estimates may be this much too low, five standard errors.
-ESTIMATE_ERROR = 0.145
+#: Estimates may be this much too low, four standard errors.
+ESTIMATE_ERROR = 0.115
 #: Most similar nodes of other groups compared in each round of step 3; None means all.
-ROUNDS = (2, 16, None)
+ROUNDS = (1, 8, None)
 #: Nodes of one bucket that are compared in one task with as many others.
 BLOCK = 1024
+#: Rows that are compared in one call, from many small buckets or a few large ones.
+CALL_ROWS = 4096
 
 SEPARATORS = np.r_[0x09:0x0E, 0x20]
 
@@ -148,38 +150,64 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _closest(rows: pd.DataFrame, count: int | None, least: float) -> pd.DataFrame:
-    """For one block pair of a bucket: likely links between nodes of different groups, the best ``count`` of each node."""
-    left, right = rows[rows["own"]], rows[~rows["own"]]
-    found = []
-    sketches, sizes, nodes, groups = _registers(right["registers"]), right["n_shingles"].to_numpy(), right["node"].to_numpy(), right["component"].to_numpy()
-    for node, group, size, registers in zip(left["node"], left["component"], left["n_shingles"], _registers(left["registers"]), strict=True):
-        others = np.flatnonzero((groups != group) & (np.minimum(sizes, size) >= np.maximum(sizes, size) * least))
-        # Equal registers alone bound the similarity closely enough to leave most nodes out.
-        others = others[(sketches[others] == registers).mean(axis=1) >= least - 0.02]
-        if len(others):
-            likely = estimated_similarity(sketches[others], registers[None], sizes[others], np.full(len(others), size))
-            best = np.lexsort((nodes[others], -likely))[:count]
-            found.append(pd.DataFrame({"a": node, "b": nodes[others[best[likely[best] >= least]]]}))
-    return pd.concat(found) if found else pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64")})
+    """Likely links between nodes of different groups that meet in a bucket, the best ``count`` of each node."""
+    rows = rows.sort_values("meeting", ignore_index=True)
+    sketches = _registers(rows["registers"])
+    sizes, groups, own, met = (rows[name].to_numpy() for name in ("n_shingles", "component", "own", "met"))
+    bounds = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
+    lefts, rights = [], []
+    for begin, end in zip([0, *bounds], [*bounds, len(rows)], strict=True):
+        right = begin + np.flatnonzero(met[begin:end])
+        left = begin + np.flatnonzero(own[begin:end])
+        step = max(1, 20_000 // max(1, len(right)))
+        for part in (left[at : at + step] for at in range(0, len(left), step)):
+            # Equal registers alone bound the similarity closely enough to leave most pairs out.
+            equal = (sketches[part][:, None] == sketches[right]).mean(axis=2)
+            i, j = np.nonzero((equal >= least - 0.02) & (groups[part][:, None] != groups[right]))
+            lefts.append(part[i])
+            rights.append(right[j])
+    left, right = np.concatenate(lefts), np.concatenate(rights)
+    likely = np.concatenate(
+        [np.empty(0)]
+        + [
+            estimated_similarity(sketches[left[k : k + 5000]], sketches[right[k : k + 5000]], sizes[left[k : k + 5000]], sizes[right[k : k + 5000]])
+            for k in range(0, len(left), 5000)
+        ]
+    )
+    order = np.lexsort((right, -likely, left))
+    order = order[likely[order] >= least]
+    if count:
+        firsts = np.searchsorted(left[order], left[order])
+        order = order[np.arange(len(order)) - firsts < count]
+    nodes = rows["node"].to_numpy()
+    return pd.DataFrame({"a": nodes[left[order]], "b": nodes[right[order]]}).drop_duplicates()
 
 
 def _across_groups(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, count: int | None, least: float) -> DataFrame:
     """Likely links between different groups that meet in a bucket of more than two nodes."""
-    members = buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), (F.min("component") != F.max("component")).alias("open"))
-    members = members.join(open_.where("open AND size > 2"), "key").join(nodes.select("node", "n_shingles", "registers"), "node")
+    members = buckets.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_ = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = cut_lineage(members.join(open_.select("key"), "key", "left_semi"))
     # A large bucket is dealt out in blocks, and every block meets every other.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    meetings = members.withColumns({"blocks": blocks, "block": block}).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    columns = ["key", "node", "component", "n_shingles", "registers"]
-    own = meetings.select(*columns, F.col("block").alias("x"), F.col("other").alias("y"), F.lit(True).alias("own"))
-    met = meetings.select(*columns, F.col("other").alias("x"), F.col("block").alias("y"), F.lit(False).alias("own"))
+    members = members.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks).cast("int")})
+    small = members.where("blocks = 1").withColumns({"x": F.lit(0), "y": F.lit(0), "own": F.lit(True), "met": F.lit(True)})
+    large = members.where("blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    own = large.withColumns({"x": F.col("block"), "y": F.col("other"), "own": F.lit(True), "met": F.lit(False)})
+    met = large.withColumns({"x": F.col("other"), "y": F.col("block"), "own": F.lit(False), "met": F.lit(True)})
+    meetings = small.unionByName(own.drop("other")).unionByName(met.drop("other")).select(
+        F.xxhash64("key", "x", "y").alias("meeting"), "node", "component", "own", "met"
+    )
+    calls = members.count() // CALL_ROWS + 1
 
     def closest(rows: pd.DataFrame) -> pd.DataFrame:
         return _closest(rows, count, least)
 
-    found = own.union(met).groupBy("key", "x", "y").applyInPandas(closest, "a bigint, b bigint")
+    found = (
+        meetings.join(nodes.select("node", "n_shingles", "registers"), "node")
+        .groupBy(F.pmod("meeting", F.lit(calls)).alias("call"))
+        .applyInPandas(closest, "a bigint, b bigint")
+    )
     return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -210,8 +238,15 @@ def near_duplicate_groups(
     nodes = cut_lineage(same.select("n_shingles", "print_a", "print_b", F.col("first.doc_id").alias("node"), F.col("first.registers").alias("registers")))
 
     keys = nodes.select("node", F.explode(band_keys("registers")).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest != highest")
-    buckets = cut_lineage(keys.join(shared.select("key", "lowest"), "key"))
+    shared = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.min("node").alias("lowest"),
+        F.max("node").alias("highest"),
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
+    )
+    # Nodes that share several bands often fill several equal buckets; one of these is enough.
+    shared = shared.where("size > 1").dropDuplicates(["size", "lowest", "highest", "members"])
+    buckets = cut_lineage(keys.join(shared.select("key", "size", "lowest"), "key"))
     involved = buckets.select("node").distinct()
     texts = cut_lineage(texts.withColumnRenamed("doc_id", "node").join(involved, "node", "left_semi").dropDuplicates(["node"]))
 
@@ -219,7 +254,7 @@ def near_duplicate_groups(
     links = cut_lineage(_confirmed(_likely(pairs, nodes, least), texts, similarity))
     groups = connected_components(links)
     for count in ROUNDS:
-        more = cut_lineage(_confirmed(_across_groups(buckets.select("node", "key"), groups, nodes, count, least), texts, similarity))
+        more = cut_lineage(_confirmed(_across_groups(buckets, groups, nodes, count, least), texts, similarity))
         if not more.isEmpty():
             links = links.union(more)
             groups = connected_components(links)
