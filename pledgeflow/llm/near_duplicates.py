@@ -265,6 +265,12 @@ def near_duplicate_groups(
     )
 
 
+def remove_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the smallest id of every near-duplicate group; rows with a null id stay."""
+    extra = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id")
+    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
