@@ -155,45 +155,48 @@ def _closest(rows: pd.DataFrame, count: int | None, least: float) -> pd.DataFram
     sketches = _registers(rows["registers"])
     sizes, groups, own, met = (rows[name].to_numpy() for name in ("n_shingles", "component", "own", "met"))
     bounds = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
-    lefts, rights = [], []
+    lefts, rights = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for begin, end in zip([0, *bounds], [*bounds, len(rows)], strict=True):
         right = begin + np.flatnonzero(met[begin:end])
         left = begin + np.flatnonzero(own[begin:end])
         step = max(1, 20_000 // max(1, len(right)))
         for part in (left[at : at + step] for at in range(0, len(left), step)):
             # Equal registers alone bound the similarity closely enough to leave most pairs out.
-            equal = (sketches[part][:, None] == sketches[right]).mean(axis=2)
-            i, j = np.nonzero((equal >= least - 0.02) & (groups[part][:, None] != groups[right]))
+            equal = (sketches[part][:, None] == sketches[right]).mean(axis=2, dtype=np.float32)
+            equal[(equal < least - 0.02) | (groups[part][:, None] == groups[right])] = 0
+            if count and count < len(right):
+                best = np.argpartition(-equal, count, axis=1)[:, :count]
+                i, k = np.nonzero(np.take_along_axis(equal, best, 1))
+                j = best[i, k]
+            else:
+                i, j = np.nonzero(equal)
             lefts.append(part[i])
             rights.append(right[j])
     left, right = np.concatenate(lefts), np.concatenate(rights)
-    likely = np.concatenate(
-        [np.empty(0)]
-        + [
-            estimated_similarity(sketches[left[k : k + 5000]], sketches[right[k : k + 5000]], sizes[left[k : k + 5000]], sizes[right[k : k + 5000]])
-            for k in range(0, len(left), 5000)
-        ]
-    )
-    order = np.lexsort((right, -likely, left))
-    order = order[likely[order] >= least]
-    if count:
-        firsts = np.searchsorted(left[order], left[order])
-        order = order[np.arange(len(order)) - firsts < count]
+    likely = [np.empty(0, bool)]
+    for k in range(0, len(left), 5000):
+        x, y = left[k : k + 5000], right[k : k + 5000]
+        likely.append(estimated_similarity(sketches[x], sketches[y], sizes[x], sizes[y]) >= least)
+    kept = np.concatenate(likely)
     nodes = rows["node"].to_numpy()
-    return pd.DataFrame({"a": nodes[left[order]], "b": nodes[right[order]]}).drop_duplicates()
+    return pd.DataFrame({"a": nodes[left[kept]], "b": nodes[right[kept]]}).drop_duplicates()
 
 
 def _across_groups(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, count: int | None, least: float) -> DataFrame:
     """Likely links between different groups that meet in a bucket of more than two nodes."""
     members = buckets.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    members = cut_lineage(members.join(open_.select("key"), "key", "left_semi"))
+    open_ = members.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
+    )
+    # Any link between groups has an end outside the bucket's main group: only those nodes look for partners.
+    members = cut_lineage(members.join(open_.where("low != high").select("key", "main"), "key"))
+    members = members.withColumn("own", F.col("component") != F.col("main")).drop("main")
     # A large bucket is dealt out in blocks, and every block meets every other.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     members = members.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks).cast("int")})
-    small = members.where("blocks = 1").withColumns({"x": F.lit(0), "y": F.lit(0), "own": F.lit(True), "met": F.lit(True)})
+    small = members.where("blocks = 1").withColumns({"x": F.lit(0), "y": F.lit(0), "met": F.lit(True)})
     large = members.where("blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own = large.withColumns({"x": F.col("block"), "y": F.col("other"), "own": F.lit(True), "met": F.lit(False)})
+    own = large.where("own").withColumns({"x": F.col("block"), "y": F.col("other"), "met": F.lit(False)})
     met = large.withColumns({"x": F.col("other"), "y": F.col("block"), "own": F.lit(False), "met": F.lit(True)})
     meetings = small.unionByName(own.drop("other")).unionByName(met.drop("other")).select(
         F.xxhash64("key", "x", "y").alias("meeting"), "node", "component", "own", "met"
