@@ -32,8 +32,10 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--output", required=True, help="must not exist yet")
     prepare.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
-    ingest = jobs.add_parser("ingest", help="CSV export lines -> raw table and quarantine")
-    ingest.add_argument("--lines", required=True, help="Parquet table of file_name, line_no, line")
+    ingest = jobs.add_parser("ingest", help="CSV exports -> raw table and quarantine")
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="folder of CSV export files")
+    source.add_argument("--lines", help="Parquet table of file_name, line_no, line")
     ingest.add_argument("--raw", required=True)
     ingest.add_argument("--quarantine", required=True)
 
@@ -62,9 +64,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         run.shape.show()
         run.numeric_summary.show()
     elif args.job == "ingest":
-        from pledgeflow.plans.csv_ingest import ingest_lines
+        from pledgeflow.plans.csv_ingest import ingest_files, ingest_lines
 
-        run = ingest_lines(spark.read.parquet(args.lines), args.raw, args.quarantine)
+        if args.files:
+            run = ingest_files(spark, args.files, args.raw, args.quarantine)
+        else:
+            run = ingest_lines(spark.read.parquet(args.lines), args.raw, args.quarantine)
         print(f"accepted {run.accepted.count()} records, quarantined {run.malformed.count()}")
     elif args.job == "train":
         from pledgeflow.plans.models import run_training

@@ -1,41 +1 @@
 """Native column expressions: lenient casts, UTC day arithmetic, text and code cleaning."""
-
-from pledgeflow.functions.casts import INT32, INT64, lenient_int
-from pledgeflow.functions.codes import (
-    MISSING_NUMBER,
-    UNKNOWN,
-    filled_code,
-    filled_number,
-    repaired_country,
-    repaired_currency,
-)
-from pledgeflow.functions.dates import day_span, epoch_to_utc_string, utc_day
-from pledgeflow.functions.text import (
-    merge_text,
-    merge_text_skip_nulls,
-    space_words,
-    space_words_trimmed,
-    with_term_frequencies,
-    word_tokens,
-)
-
-__all__ = [
-    "INT32",
-    "INT64",
-    "MISSING_NUMBER",
-    "UNKNOWN",
-    "day_span",
-    "epoch_to_utc_string",
-    "filled_code",
-    "filled_number",
-    "lenient_int",
-    "merge_text",
-    "merge_text_skip_nulls",
-    "repaired_country",
-    "repaired_currency",
-    "space_words",
-    "space_words_trimmed",
-    "utc_day",
-    "with_term_frequencies",
-    "word_tokens",
-]

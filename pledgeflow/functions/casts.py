@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, then optionally a point and more digits.
-INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 
 INT32 = "int"
 INT64 = "bigint"

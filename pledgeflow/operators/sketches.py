@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgeflow.operators.ranking import top_k
 
-# Counters each partition keeps: a word left out of a partition's summary occurs
-# there at most (partition words) / (KEEP + 1) times, so every merged estimate
-# falls short of the true count by at most (all words) / (KEEP + 1).
-KEEP_PER_PARTITION = 4096
+# Words that a sketch follows at once; counts are off by at most a few ten-thousandths of all words.
+TRACKED_WORDS = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -28,33 +22,13 @@ def approx_distinct(df: DataFrame, column: str, out: str, rsd: float = DISTINCT_
     return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(out))
 
 
-def _partition_top(keep: int):
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partial = []
-        for batch in batches:
-            counted = pc.value_counts(batch.column(0))
-            partial.append(pa.table({"word": counted.field("values"), "count": counted.field("counts")}))
-        if not partial:
-            return
-        merged = pa.concat_tables(partial).group_by("word").aggregate([("count", "sum")])
-        kept = merged.take(pc.select_k_unstable(merged, keep, sort_keys=[("count_sum", "descending")]))
-        yield pa.RecordBatch.from_arrays(
-            [kept.column("word").combine_chunks(), kept.column("count_sum").combine_chunks().cast(pa.int64())],
-            names=["word", "count"],
-        )
-
-    return summarize
-
-
-def approx_top_words(words: DataFrame, k: int = 10, keep: int = KEEP_PER_PARTITION) -> DataFrame:
+def approx_top_words(words: DataFrame, k: int = 10, tracked: int = TRACKED_WORDS) -> DataFrame:
     """``[rank, word, count]``: the ``k`` words with the highest estimated counts.
 
-    Each partition counts its own words and keeps only its ``keep`` largest
-    counts, so at most ``keep`` rows per partition are shuffled however many
-    distinct words there are. Summed summaries underestimate each word by at most
-    ``total / (keep + 1)``; any word whose count exceeds the k-th highest by more
-    than that is listed. Ties by word in binary order.
+    Every task keeps a frequent-items sketch of at most ``tracked`` words, and the sketches
+    are merged, so memory and shuffle do not grow with the number of distinct words. Ties
+    by word in binary order.
     """
-    summaries = words.select("word").mapInArrow(_partition_top(keep), "word string, count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
-    return top_k(merged, [F.col("count").desc(), F.col("word").asc()], k)
+    top = F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(tracked))
+    listed = words.where(F.col("word").isNotNull()).agg(top.alias("top")).select(F.inline("top"))
+    return top_k(listed.select(F.col("item").alias("word"), "count"), [F.col("count").desc(), F.col("word").asc()], k)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 def _int(col: str, sql_type: str = "INTEGER") -> str:
     """Lenient integer parse: integer part of a trimmed plain decimal, else null."""
-    return f"TRY_CAST(regexp_extract(trim({col}), '^([+-]?[0-9]+)([.][0-9]*)?$', 1) AS {sql_type})"
+    return f"TRY_CAST(regexp_extract(trim({col}), '^([+-]?[0-9]+)([.][0-9]*)?\\z', 1) AS {sql_type})"
 
 
 def _day(col: str) -> str:

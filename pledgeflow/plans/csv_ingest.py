@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgeflow.plans import prepare as prepare_job
 from pledgeflow.session import scratch_path
@@ -45,6 +46,11 @@ def ingest_lines(lines: DataFrame, raw_path: str, quarantine_path: str, mode: st
     )
 
 
+def ingest_files(spark: SparkSession, path: str, raw_path: str, quarantine_path: str) -> IngestRun:
+    """Parse the CSV export files under ``path``, like ``ingest_lines``."""
+    return ingest_lines(files.read_numbered_lines(spark, path), raw_path, quarantine_path)
+
+
 def _run(spark: SparkSession, data_dir: str) -> IngestRun:
     lines = read_table(spark, data_dir, CSV_LINES)
     return ingest_lines(lines, scratch_path(spark, "campaigns_raw"), scratch_path(spark, "campaigns_quarantine"))
@@ -68,14 +74,14 @@ def prepare_campaigns_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_parse_backslash_escape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported files read by Spark's CSV reader with its default backslash escape.
+    """The exported lines parsed one by one with Spark's default backslash escape.
 
-    The lines are first written back as files. A doubled quote is then not an
-    escaped quote, so fields after it shift; this reproduces how shifted rows
-    such as ``country = 'False'`` arise in older exports.
+    A doubled quote is then not an escaped quote, so fields after it shift, and a newline
+    inside quotes begins another row. This reproduces how shifted rows such as
+    ``country = 'False'`` arise in older exports. Headers and empty lines are left out.
     """
-    folder = scratch_path(spark, "csv_exports")
     lines = read_table(spark, data_dir, CSV_LINES)
-    files.write_lines_per_group(lines, folder, "file_name", "line_no", "line")
-    parsed = files.read_csv_backslash_escape(spark, folder, RAW_CAMPAIGN_COLUMNS)
-    return parsed.select(*RAW_CAMPAIGN_COLUMNS)
+    text = F.regexp_replace("line", r"\r\z", "")
+    schema = ", ".join(f"`{name}` string" for name in RAW_CAMPAIGN_COLUMNS)
+    parsed = lines.where(F.col("line_no") > 1).where(F.trim(text) != "").select(F.from_csv(text, schema).alias("row"))
+    return parsed.select("row.*")

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgeflow.operators import campaigns as C
 from pledgeflow.operators import profile as P
+from pledgeflow.session import scratch_path
 from pledgeflow.sources import files
+from pledgeflow.sources.tables import RAW_CAMPAIGN_COLUMNS
 
 # Columns summarized before preparation.
 SUMMARY_COLUMNS = ["goal", "backers_count", "final_status"]
@@ -49,9 +51,15 @@ def prepare_table(raw: DataFrame, output_path: str, mode: str = "errorifexists")
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet") -> PreparationRun:
-    """Entry point: prepare the export at ``input_path`` (Parquet, or CSV with a header) into ``output_path``."""
+    """Entry point: prepare the export at ``input_path`` (Parquet, or CSV with a header) into ``output_path``.
+
+    CSV records with too few or too many fields go to ``<output_path>_quarantine`` instead.
+    """
     if input_format == "csv":
-        raw = files.read_campaign_csv(spark, input_path)
+        from pledgeflow.plans.csv_ingest import ingest_files
+
+        ingested = ingest_files(spark, input_path, scratch_path(spark, "campaigns_raw"), f"{output_path.rstrip('/')}_quarantine")
+        raw = ingested.accepted.select(*RAW_CAMPAIGN_COLUMNS)
     else:
         raw = spark.read.parquet(input_path)
     return prepare_table(raw, output_path)

@@ -26,15 +26,15 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def snapshots(spark: SparkSession, table: str) -> list[int]:
-    """Complete snapshot numbers of ``table``, ascending."""
+def snapshots(spark: SparkSession, table: str, complete: bool = True) -> list[int]:
+    """Snapshot numbers of ``table``, ascending; with ``complete`` false also those of failed merges."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(_SNAPSHOT) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith(_SNAPSHOT) and (not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append(int(name[len(_SNAPSHOT):]))
     return sorted(found)
 
@@ -58,7 +58,7 @@ def merge_batch(spark: SparkSession, table: str, raw_batch: DataFrame) -> int:
     current = read_current(spark, table)
     rows = batch if current is None else current.unionByName(batch)
     merged = C.latest_by_key(rows, KEY, VERSION).select(*UPSERT_COLUMNS)
-    versions = snapshots(spark, table)
-    nxt = (versions[-1] + 1) if versions else 1
+    # A failed merge leaves its folder behind; its number is not used again.
+    nxt = max(snapshots(spark, table, complete=False), default=0) + 1
     merged.write.mode("errorifexists").parquet(f"{table.rstrip('/')}/{_SNAPSHOT}{nxt}")
     return nxt

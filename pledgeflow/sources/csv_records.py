@@ -174,7 +174,8 @@ def parse(
     """Parse line tables into ``(accepted, malformed)``.
 
     accepted: ``[file_name, line_no, *expected]`` for records with exactly as many
-    fields as ``expected`` has names, values taken by the file's header names.
+    fields as ``expected`` has names, values taken by the file's header names. A header
+    of as many different names that lacks an expected one is an error naming the file.
     malformed: ``[file_name, line_no, field_count, raw]`` for the other non-header records.
     """
     return split_records(records(lines, file, line_no, line, chunk), expected)
@@ -182,14 +183,19 @@ def parse(
 
 def split_records(recs: DataFrame, expected: list[str]) -> tuple[DataFrame, DataFrame]:
     """``(accepted, malformed)`` from the output of ``records``; see ``parse``."""
-    headers = recs.where("is_header").select("file", F.col("fields").alias("__header"))
+    # A byte-order mark belongs to the file, not to its first column's name.
+    named = F.transform("fields", lambda field: F.regexp_replace(field, "^\ufeff\"?|\"$", ""))
+    headers = recs.where("is_header").select("file", named.alias("__header"))
     body = recs.where(~F.col("is_header")).withColumn("field_count", F.size("fields").cast("int"))
     good = body.where(F.col("field_count") == F.lit(len(expected))).join(bounded(headers), "file", "left")
     # Values are taken by the header's names when the header is usable, else by position.
     usable = (F.size("__header") == F.lit(len(expected))) & (
         F.size(F.array_distinct(F.filter("__header", lambda h: h.isNotNull()))) == F.lit(len(expected))
     )
-    names = F.when(usable, F.col("__header")).otherwise(F.array(*[F.lit(n) for n in expected]))
+    absent = F.array_except(F.array(*[F.lit(n) for n in expected]), "__header")
+    unknown = F.concat(F.lit("header of "), F.col("file"), F.lit(" lacks the columns "), F.concat_ws(", ", absent))
+    named = F.when(F.size(absent) == 0, F.col("__header")).otherwise(F.raise_error(unknown).cast("array<string>"))
+    names = F.when(usable, named).otherwise(F.array(*[F.lit(n) for n in expected]))
     by_name = F.map_from_arrays(names, F.col("fields"))
     accepted = good.select(
         F.col("file").alias("file_name"),

@@ -19,18 +19,23 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _complete(spark: SparkSession, table: str) -> list[str]:
+    """Folders of the batches that were written to the end."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(root)]
+    return [f.toString() for f in folders if f.getName().startswith(f"{BATCH}=") and fs.exists(f.suffix("/_SUCCESS"))]
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All rows written so far, with their ``batch_id``; empty when nothing was written."""
+    """All rows of complete batches, with their ``batch_id``; empty when there is none yet."""
     full = StructType([*schema.fields, StructField(BATCH, LongType(), True)])
-    if not _exists(spark, table):
+    folders = _complete(spark, table)
+    if not folders:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(table)
+    return spark.read.schema(full).option("basePath", table).parquet(*folders)
 
 
 def latest_per_key(rows: DataFrame, key: str) -> DataFrame:

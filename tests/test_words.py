@@ -95,17 +95,13 @@ def test_approx_top_words_bounds(spark, medium_dir):
     assert all(w in listed for w, n in folded.items() if n > tenth + 0.002 * total)
 
 
-def test_approx_top_words_small_summaries(spark):
+def test_approx_top_words_with_few_tracked_words(spark):
     from pledgeflow.operators.sketches import approx_top_words
 
-    words = ["a"] * 50 + ["b"] * 30 + [f"w{i}" for i in range(40)] + ["c"] * 20
+    words = ["a"] * 50 + ["b"] * 30 + [f"w{i}" for i in range(40)] + ["c"] * 20 + [None] * 60
     df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    got = approx_top_words(df, 3, keep=5).orderBy("rank").collect()
-    total = len(words)
-    truth = {"a": 50, "b": 30, "c": 20}
-    for r in got:
-        assert abs(r["count"] - truth.get(r.word, 1)) <= total / 6
-    assert [r.word for r in got][:2] == ["a", "b"]
+    got = approx_top_words(df, 2, tracked=64).orderBy("rank").collect()
+    assert [(r.word, r["count"]) for r in got] == [("a", 50), ("b", 30)]
 
 
 def test_text_lines_roundtrip(spark, data_root):
