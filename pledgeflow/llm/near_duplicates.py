@@ -8,8 +8,8 @@ equal numbers in two sketches follows the similarity of the sets.
 1. Documents with equal sets form one node; only one of them goes on.
 2. Bands of register values make buckets. The nodes of a bucket are compared with its
    smallest node.
-3. Where a bucket still holds nodes of different groups, each is compared with its most
-   similar nodes of other groups, then with more of them, at last with all.
+3. Where a bucket still holds nodes of different groups, each is compared with the most
+   similar node of another group, then with all of them.
 
 Before two full sets are compared, the likelihood of both sketches must allow the
 similarity asked for. Links are confirmed on the full sets only.
@@ -40,7 +40,7 @@ SIMILARITY = 80
 #: Estimates may be this much too low, four standard errors.
 ESTIMATE_ERROR = 0.115
 #: Most similar nodes of other groups compared in each round of step 3; None means all.
-ROUNDS = (1, 8, None)
+ROUNDS = (1, None)
 #: Nodes of one bucket that are compared in one task with as many others.
 BLOCK = 1024
 #: Rows that are compared in one call, from many small buckets or a few large ones.

@@ -189,12 +189,13 @@ def train(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> Toxi
     to toxic ones.
     """
     found: list[set[bytes]] = []
+    once: dict[bytes, bytes] = {}  # one object for each different word
     for content, offsets in utf8_chunks(texts):
         words = letter_words(content, offsets)
         sets: list[set[bytes]] = [set() for _ in offsets[1:]]
         for text, word in zip(words.text.tolist(), words.spelled(), strict=True):
             if 3 <= len(word) <= 40:
-                sets[text].add(word)
+                sets[text].add(once.setdefault(word, word))
         found.extend(sets)
     teach = np.arange(len(found)) % 3 > 0
     counts: dict[bytes, list[int]] = {}
