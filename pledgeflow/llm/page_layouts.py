@@ -16,7 +16,7 @@ _AROUND = [
     ("div", "ad", "short"), ("div", "advert banner", "short"), ("div", "cookie-notice", "prose"), ("div", "notice", "short"),
     ("form", "newsletter", "short"), ("form", "", "short"), ("section", "comments", "talk"), ("div", "comment-list", "talk"),
     ("div", "related", "links"), ("div", "share social", "links"), ("p", "copyright", "short"),
-]
+]
 _ARTICLES = [("article", ""), ("article", "post"), ("main", ""), ("div", "content"), ("div", "post-body"), ("div", "entry"), ("section", "story"), ("div", "article")]
 
 

@@ -24,7 +24,7 @@ _ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (en
 TAG_GROUPS = [
     frozenset(group.split())
     for group in ("p", "h1 h2 h3 h4 h5 h6", "li ul ol dl dt dd", "article main", "nav menu", "footer header", "aside", "form fieldset label", "a", "table tbody tr td th", "blockquote pre figure", "section div")
-]
+]
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement alert author banner bar breadcrumb breadcrumbs byline comment comments consent cookie copyright footer"

@@ -26,7 +26,7 @@ SOFT_TERMS = (
     "sex", "sexy", "nude", "naked", "adult", "hot", "girls", "dating", "casino", "poker", "bet", "betting",
     "slots", "jackpot", "bonus", "viagra", "cialis", "pills", "pharmacy", "torrent", "warez", "crack", "keygen",
     "loan", "loans", "payday", "replica",
-)
+)
 #: Different soft terms that together block a URL.
 SOFT_LIMIT = 2
 
