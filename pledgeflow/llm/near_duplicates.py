@@ -8,8 +8,9 @@ equal numbers in two sketches follows the similarity of the sets.
 1. Documents with equal sets form one node; only one of them goes on.
 2. Bands of register values make buckets. The nodes of a bucket are compared with its
    smallest node.
-3. Where a bucket still holds nodes of different groups, each is compared with the most
-   similar node of another group, then with all of them.
+3. Where a bucket still holds nodes of different groups, their sketches tell which nodes
+   may have a link into which other group. Each such node is compared with that whole
+   group, whose texts are sent once and not for each pair.
 
 Before two full sets are compared, the likelihood of both sketches must allow the
 similarity asked for. Links are confirmed on the full sets only.
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeflow.llm.components import connected_components
@@ -39,12 +40,12 @@ SCALE, TRUNCATED = 1.001, 32767
 SIMILARITY = 80
 #: Estimates may be this much too low, four standard errors.
 ESTIMATE_ERROR = 0.115
-#: Most similar nodes of other groups compared in each round of step 3; None means all.
-ROUNDS = (1, None)
 #: Nodes of one bucket that are compared in one task with as many others.
 BLOCK = 1024
 #: Rows that are compared in one call, from many small buckets or a few large ones.
 CALL_ROWS = 4096
+#: Shingles of one group, and of one call, whose full sets are held in a task together.
+BLOCK_SHINGLES = 1_000_000
 
 SEPARATORS = np.r_[0x09:0x0E, 0x20]
 
@@ -149,8 +150,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").where(linked("text_a", "text_b")).select("a", "b")
 
 
-def _closest(rows: pd.DataFrame, count: int | None, least: float) -> pd.DataFrame:
-    """Likely links between nodes of different groups that meet in a bucket, the best ``count`` of each node."""
+def _reached(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """The other groups that each searching node of a bucket may have a link into."""
     rows = rows.sort_values("meeting", ignore_index=True)
     sketches = _registers(rows["registers"])
     sizes, groups, own, met = (rows[name].to_numpy() for name in ("n_shingles", "component", "own", "met"))
@@ -163,13 +164,7 @@ def _closest(rows: pd.DataFrame, count: int | None, least: float) -> pd.DataFram
         for part in (left[at : at + step] for at in range(0, len(left), step)):
             # Equal registers alone bound the similarity closely enough to leave most pairs out.
             equal = (sketches[part][:, None] == sketches[right]).mean(axis=2, dtype=np.float32)
-            equal[(equal < least - 0.02) | (groups[part][:, None] == groups[right])] = 0
-            if count and count < len(right):
-                best = np.argpartition(-equal, count, axis=1)[:, :count]
-                i, k = np.nonzero(np.take_along_axis(equal, best, 1))
-                j = best[i, k]
-            else:
-                i, j = np.nonzero(equal)
+            i, j = np.nonzero((equal >= least - 0.02) & (groups[part][:, None] != groups[right]))
             lefts.append(part[i])
             rights.append(right[j])
     left, right = np.concatenate(lefts), np.concatenate(rights)
@@ -178,40 +173,89 @@ def _closest(rows: pd.DataFrame, count: int | None, least: float) -> pd.DataFram
         x, y = left[k : k + 5000], right[k : k + 5000]
         likely.append(estimated_similarity(sketches[x], sketches[y], sizes[x], sizes[y]) >= least)
     kept = np.concatenate(likely)
-    nodes = rows["node"].to_numpy()
-    return pd.DataFrame({"a": nodes[left[kept]], "b": nodes[right[kept]]}).drop_duplicates()
+    return pd.DataFrame({"node": rows["node"].to_numpy()[left[kept]], "component": groups[right[kept]]}).drop_duplicates()
 
 
-def _across_groups(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, count: int | None, least: float) -> DataFrame:
-    """Likely links between different groups that meet in a bucket of more than two nodes."""
-    members = buckets.where("size > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = members.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")
-    )
-    # Any link between groups has an end outside the bucket's main group: only those nodes look for partners.
-    members = cut_lineage(members.join(open_.where("low != high").select("key", "main"), "key"))
-    members = members.withColumn("own", F.col("component") != F.col("main")).drop("main")
+def _other_groups(buckets: DataFrame, members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """(node, component) of nodes that may have a link into another group that they meet in a bucket."""
+    met = buckets.where("size > 2").join(members.select("node", "component"), "node")
+    parts = met.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = parts.groupBy("key").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("n", "component")).alias("main"))
+    # Any link between groups has an end outside the bucket's main group: only those nodes search.
+    met = cut_lineage(met.join(main.where("parts > 1").select("key", "main"), "key").withColumn("own", F.col("component") != F.col("main")).drop("main"))
     # A large bucket is dealt out in blocks, and every block meets every other.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    members = members.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks).cast("int")})
-    small = members.where("blocks = 1").withColumns({"x": F.lit(0), "y": F.lit(0), "met": F.lit(True)})
-    large = members.where("blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own = large.where("own").withColumns({"x": F.col("block"), "y": F.col("other"), "met": F.lit(False)})
-    met = large.withColumns({"x": F.col("other"), "y": F.col("block"), "own": F.lit(False), "met": F.lit(True)})
-    meetings = small.unionByName(own.drop("other")).unionByName(met.drop("other")).select(
-        F.xxhash64("key", "x", "y").alias("meeting"), "node", "component", "own", "met"
-    )
-    calls = members.count() // CALL_ROWS + 1
+    met = met.withColumns({"met": F.lit(True), "own_blocks": blocks, "met_blocks": blocks})
+    both = met.where("own").withColumn("met", F.lit(False)).unionByName(met.withColumn("own", F.lit(False)))
+    calls = met.count() // CALL_ROWS + 1
+
+    def reached(rows: pd.DataFrame) -> pd.DataFrame:
+        return _reached(rows, least)
+
+    rows = _meetings(both, "key").join(nodes.select("node", "n_shingles", "registers"), "node")
+    return rows.groupBy(F.pmod("meeting", F.lit(calls)).alias("call")).applyInPandas(reached, "node bigint, component bigint").distinct()
+
+
+def _meetings(rows: DataFrame, key: str) -> DataFrame:
+    """Deal the searching (own) and the searched (met) rows of each key into blocks, and let every two blocks meet."""
+
+    def place(side: str, blocks: str) -> Column:
+        every = F.sequence(F.lit(0), F.col(blocks) - 1)
+        return F.when(F.col(side), F.array(F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int"))).otherwise(every)
+
+    rows = rows.withColumn("x", F.explode(place("own", "own_blocks"))).withColumn("y", F.explode(place("met", "met_blocks")))
+    return rows.withColumn("meeting", F.xxhash64(key, "x", "y")).select("meeting", "node", "component", "own", "met")
+
+
+def _first_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """One link of each searching node into the group it meets, if their full sets allow any."""
+    rows = rows.sort_values("meeting", ignore_index=True)
+    sets = list(shingle_sets(pa.array(rows["text"], pa.large_string())))
+    nodes, own = rows["node"].to_numpy(), rows["own"].to_numpy()
+    bounds = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
+    links = []
+    for begin, end in zip([0, *bounds], [*bounds, len(rows)], strict=True):
+        left = begin + np.flatnonzero(own[begin:end])
+        right = begin + np.flatnonzero(~own[begin:end])
+        if not len(left) or not len(right):
+            continue
+        sizes = np.array([len(sets[j]) for j in right])
+        shingles, places = np.unique(np.concatenate([sets[j] for j in right]), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        for i in left:
+            held = np.isin(shingles, sets[i], assume_unique=True)
+            shared = np.add.reduceat(held[places], starts, dtype=np.int64)
+            linked = np.flatnonzero(100 * shared >= percent * (len(sets[i]) + sizes - shared))
+            if len(linked):
+                links.append((nodes[i], nodes[right[linked[0]]]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def _links_between(reach: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from the nodes of ``reach`` into the groups named there, one for each block of a group.
+
+    A group's texts travel once for each block of searching nodes, not once for each pair.
+    """
+    own = reach.join(members.select("node", "n_shingles"), "node").withColumn("own", F.lit(True))
+    met = members.join(reach.select("component").distinct(), "component").withColumn("own", F.lit(False))
+    rows = own.unionByName(met).withColumn("met", ~F.col("own"))
+
+    def blocks(side: str) -> Column:
+        return F.ceil(F.sum(F.when(F.col(side), F.col("n_shingles"))) / BLOCK_SHINGLES).cast("int").alias(f"{side}_blocks")
+
+    rows = rows.join(rows.groupBy("component").agg(blocks("own"), blocks("met")), "component")
+    rows = cut_lineage(_meetings(rows, "component").join(members.select("node", "n_shingles"), "node"))
+    calls = (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1
 
-    def closest(rows: pd.DataFrame) -> pd.DataFrame:
-        return _closest(rows, count, least)
+    def first_links(rows: pd.DataFrame) -> pd.DataFrame:
+        return _first_links(rows, percent)
 
-    found = (
-        meetings.join(nodes.select("node", "n_shingles", "registers"), "node")
+    return (
+        rows.select("meeting", "node", "own")
+        .join(texts, "node")
         .groupBy(F.pmod("meeting", F.lit(calls)).alias("call"))
-        .applyInPandas(closest, "a bigint, b bigint")
+        .applyInPandas(first_links, "a bigint, b bigint")
     )
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(
@@ -256,11 +300,11 @@ def near_duplicate_groups(
     pairs = buckets.where("node != lowest").select(F.col("node").alias("a"), F.col("lowest").alias("b")).distinct()
     links = cut_lineage(_confirmed(_likely(pairs, nodes, least), texts, similarity))
     groups = connected_components(links)
-    for count in ROUNDS:
-        more = cut_lineage(_confirmed(_across_groups(buckets, groups, nodes, count, least), texts, similarity))
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected_components(links)
+    members = nodes.join(groups, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    reach = cut_lineage(_other_groups(buckets, members, nodes, least))
+    more = cut_lineage(_links_between(reach, members, texts, similarity))
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
 
     of_node = nodes.join(groups, "node", "left").select("n_shingles", "print_a", "print_b", F.coalesce("component", "node").alias("component_id"))
     return sketched.join(of_node, ["n_shingles", "print_a", "print_b"], "left").select(
