@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 from pledgeflow.session import cut_lineage
 
 
-def _toward_smallest(edges: DataFrame, include_self: bool) -> DataFrame:
-    """Link the neighbours of each node to the smallest among them and the node."""
-    smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    moved = edges.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    if include_self:
-        moved = moved.union(smallest.select("a", F.col("low").alias("b")))
-    return moved.where("a != b").distinct()
+def _smallest_around(edges: DataFrame) -> DataFrame:
+    """(a, low): the smallest among each node ``a`` and its neighbours ``b``."""
+    return edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,9 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lows = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        larger = both.join(lows, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
-        edges = cut_lineage(_toward_smallest(larger.select(*oriented), include_self=True).select(*oriented).distinct())
+        larger = both.join(_smallest_around(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lows = _smallest_around(larger)
+        moved = larger.join(lows, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = cut_lineage(moved.union(lows.select("a", F.col("low").alias("b"))).where("a != b").distinct())
         now = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             break

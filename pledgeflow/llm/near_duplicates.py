@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from pledgeflow.llm.components import connected_components
 from pledgeflow.llm.texts import Words, mix, utf8_chunks
+from pledgeflow.operators.lookup import bounded
 from pledgeflow.session import cut_lineage
 from pledgeflow.sources.tables import read_table
 
@@ -207,13 +208,13 @@ def _meetings(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("meeting", F.xxhash64(key, "x", "y")).select("meeting", "node", "component", "own", "met")
 
 
-def _first_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """One link of each searching node into the group it meets, if their full sets allow any."""
+def _linked(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """The searching nodes whose full sets link them with a node of the group they meet."""
     rows = rows.sort_values("meeting", ignore_index=True)
     sets = list(shingle_sets(pa.array(rows["text"], pa.large_string())))
-    nodes, own = rows["node"].to_numpy(), rows["own"].to_numpy()
+    own = rows["own"].to_numpy()
     bounds = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
-    links = []
+    linked = np.zeros(len(rows), bool)
     for begin, end in zip([0, *bounds], [*bounds, len(rows)], strict=True):
         left = begin + np.flatnonzero(own[begin:end])
         right = begin + np.flatnonzero(~own[begin:end])
@@ -225,14 +226,12 @@ def _first_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         for i in left:
             held = np.isin(shingles, sets[i], assume_unique=True)
             shared = np.add.reduceat(held[places], starts, dtype=np.int64)
-            linked = np.flatnonzero(100 * shared >= percent * (len(sets[i]) + sizes - shared))
-            if len(linked):
-                links.append((nodes[i], nodes[right[linked[0]]]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            linked[i] = (100 * shared >= percent * (len(sets[i]) + sizes - shared)).any()
+    return rows.loc[linked, ["node", "component"]]
 
 
-def _links_between(reach: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) from the nodes of ``reach`` into the groups named there, one for each block of a group.
+def _linked_groups(reach: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The rows (node, component) of ``reach`` whose node has a link into that group; some rows may repeat.
 
     A group's texts travel once for each block of searching nodes, not once for each pair.
     """
@@ -247,14 +246,14 @@ def _links_between(reach: DataFrame, members: DataFrame, texts: DataFrame, perce
     rows = cut_lineage(_meetings(rows, "component").join(members.select("node", "n_shingles"), "node"))
     calls = (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1
 
-    def first_links(rows: pd.DataFrame) -> pd.DataFrame:
-        return _first_links(rows, percent)
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        return _linked(rows, percent)
 
     return (
-        rows.select("meeting", "node", "own")
+        rows.select("meeting", "node", "component", "own")
         .join(texts, "node")
         .groupBy(F.pmod("meeting", F.lit(calls)).alias("call"))
-        .applyInPandas(first_links, "a bigint, b bigint")
+        .applyInPandas(linked, "node bigint, component bigint")
     )
 
 
@@ -285,26 +284,27 @@ def near_duplicate_groups(
     nodes = cut_lineage(same.select("n_shingles", "print_a", "print_b", F.col("first.doc_id").alias("node"), F.col("first.registers").alias("registers")))
 
     keys = nodes.select("node", F.explode(band_keys("registers")).alias("key"))
-    shared = keys.groupBy("key").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.min("node").alias("lowest"),
-        F.max("node").alias("highest"),
-        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"),
-    )
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("lowest")).where("size > 1")
+    buckets = cut_lineage(keys.join(shared, "key"))
     # Nodes that share several bands often fill several equal buckets; one of these is enough.
-    shared = shared.where("size > 1").dropDuplicates(["size", "lowest", "highest", "members"])
-    buckets = cut_lineage(keys.join(shared.select("key", "size", "lowest"), "key"))
-    involved = buckets.select("node").distinct()
+    different = buckets.groupBy("key", "size", "lowest").agg(F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
+    different = different.groupBy("size", "lowest", "members").agg(F.min("key").alias("key"))
+    buckets = cut_lineage(buckets.join(different.select("key"), "key"))
+    # Most documents share no bucket; only the others are compared.
+    involved = bounded(buckets.select("node").distinct())
+    compared = cut_lineage(nodes.select("node", "n_shingles", "registers").join(involved, "node", "left_semi"))
     texts = cut_lineage(texts.withColumnRenamed("doc_id", "node").join(involved, "node", "left_semi").dropDuplicates(["node"]))
 
     pairs = buckets.where("node != lowest").select(F.col("node").alias("a"), F.col("lowest").alias("b")).distinct()
-    links = cut_lineage(_confirmed(_likely(pairs, nodes, least), texts, similarity))
+    links = cut_lineage(_confirmed(_likely(pairs, compared, least), texts, similarity))
     groups = connected_components(links)
-    members = nodes.join(groups, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
-    reach = cut_lineage(_other_groups(buckets, members, nodes, least))
-    more = cut_lineage(_links_between(reach, members, texts, similarity))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    members = compared.join(groups, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    members = cut_lineage(members)
+    reach = cut_lineage(_other_groups(buckets, members, compared, least))
+    more = _linked_groups(reach, members, texts, similarity).join(members.select("node", F.col("component").alias("a")), "node")
+    # The groups found so far are the nodes of a much smaller graph.
+    merged = connected_components(more.select("a", F.col("component").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    groups = members.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
 
     of_node = nodes.join(groups, "node", "left").select("n_shingles", "print_a", "print_b", F.coalesce("component", "node").alias("component_id"))
     return sketched.join(of_node, ["n_shingles", "print_a", "print_b"], "left").select(
