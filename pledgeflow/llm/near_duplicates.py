@@ -236,13 +236,13 @@ def _linked_groups(reach: DataFrame, members: DataFrame, texts: DataFrame, perce
     A group's texts travel once for each block of searching nodes, not once for each pair.
     """
     own = reach.join(members.select("node", "n_shingles"), "node").withColumn("own", F.lit(True))
-    met = members.join(reach.select("component").distinct(), "component").withColumn("own", F.lit(False))
+    met = members.join(bounded(reach.select("component").distinct()), "component").withColumn("own", F.lit(False))
     rows = own.unionByName(met).withColumn("met", ~F.col("own"))
 
     def blocks(side: str) -> Column:
         return F.ceil(F.sum(F.when(F.col(side), F.col("n_shingles"))) / BLOCK_SHINGLES).cast("int").alias(f"{side}_blocks")
 
-    rows = rows.join(rows.groupBy("component").agg(blocks("own"), blocks("met")), "component")
+    rows = rows.join(bounded(rows.groupBy("component").agg(blocks("own"), blocks("met"))), "component")
     rows = cut_lineage(_meetings(rows, "component").join(members.select("node", "n_shingles"), "node"))
     calls = (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1
 
