@@ -226,6 +226,17 @@ def _fit_candidates(features: FittedFeatures, mixes: list[float]) -> list[Pipeli
         return list(pool.map(lambda s: with_classifier(features, s), settings))
 
 
+def _metrics(
+    models: list[PipelineModel], rows: DataFrame, evaluator: BinaryClassificationEvaluator | RegressionEvaluator
+) -> list[float]:
+    """The metric of each candidate on ``rows``, whose text is read once for all of them."""
+    shared = PipelineModel(models[0].stages[:-1]).transform(rows).select(FEATURES, LABEL).persist()
+    try:
+        return [float(evaluator.evaluate(m.stages[-1].transform(shared))) for m in models]
+    finally:
+        shared.unpersist()
+
+
 def _best(metrics: list[float], mixes: list[float], higher_is_better: bool) -> int:
     """Index of the best metric; ties go to the smallest mix."""
     sign = -1.0 if higher_is_better else 1.0
@@ -264,11 +275,7 @@ def tune_holdout(
     finally:
         features.release()
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
-    check_rows = check_rows.persist()
-    try:
-        metrics = [float(evaluator.evaluate(m.transform(check_rows))) for m in models]
-    finally:
-        check_rows.unpersist()
+    metrics = _metrics(models, check_rows, evaluator)
     return Tuning(mixes=list(mixes), metrics=metrics, best=_best(metrics, mixes, higher_is_better=False))
 
 
@@ -298,11 +305,7 @@ def tune_kfold(
             models = _fit_candidates(features, mixes)
         finally:
             features.release()
-        held_out = held_out.persist()
-        try:
-            return [float(evaluator.evaluate(m.transform(held_out))) for m in models]
-        finally:
-            held_out.unpersist()
+        return _metrics(models, held_out, evaluator)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism or folds)) as pool:
         per_fold = [f for f in pool.map(fold_metrics, range(folds)) if f is not None]
