@@ -13,6 +13,9 @@ _WORD = re.compile(r"[A-Z]?[a-z]+")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style template noscript iframe svg textarea title select button".split())
+#: Those in which ``<`` begins no tag but their own end tag.
+PLAIN = frozenset("script style noscript iframe textarea title".split())
+_PLAIN_MARKS = {tag: re.compile(rf"<!(?=--)|-->|<(/?){tag}(?=[\s/>])", re.IGNORECASE) for tag in PLAIN}
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -50,11 +53,29 @@ class Element:
     attributes: str = ""
 
 
+def _after_plain(html: str, tag: str, start: int) -> int:
+    """The offset behind the end tag of a plain element whose content begins at ``start``.
+
+    As in browsers, a script that a comment in a script holds may have its own end tag.
+    """
+    comment = inner = False
+    for mark in _PLAIN_MARKS[tag].finditer(html, start):
+        if mark[1] is None:
+            comment = mark[0] == "<!"
+            inner = inner and comment
+        elif mark[1] and not inner:
+            return html.find(">", mark.end()) + 1 or len(html)
+        else:
+            inner = comment and not mark[1] and tag == "script"
+    return len(html)
+
+
 def parse_page(html: str) -> list[Element]:
     """All elements in page order, the root first; missing end tags are supplied as browsers do."""
     nodes = [Element("", -1, 0, False, False)]
-    path, skip = [0], ""
-    for match in _TOKEN.finditer(html):
+    path, skip, position = [0], "", 0
+    while match := _TOKEN.match(html, position):
+        position = match.end()
         closing, name, attributes = match.groups()
         if name is None:
             text = match[0]
@@ -62,7 +83,10 @@ def parse_page(html: str) -> list[Element]:
                 nodes[path[-1]].parts.append(text)
             continue
         tag = name.lower()
-        if skip:
+        # Inside svg, elements of these names hold markup.
+        if tag in PLAIN and skip != "svg" and not closing and not attributes.endswith("/"):
+            position = _after_plain(html, tag, position)
+        elif skip:
             skip = "" if closing and tag == skip else skip
         elif closing:
             for at in range(len(path) - 1, 0, -1):
