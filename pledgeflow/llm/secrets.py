@@ -26,7 +26,8 @@ class SecretRule:
     """``pattern`` gives leftmost matches without overlap; those whose ``group`` is shorter than ``least`` are dropped.
 
     The automaton is built from ``screen`` where it is given: an expression that matches
-    wherever a kept match lies, for patterns that match in nearly every text.
+    wherever a kept match lies, for patterns that match in nearly every text or that the
+    automaton does not support.
     """
 
     kind: str
@@ -36,6 +37,16 @@ class SecretRule:
     screen: str | None = None
 
 
+_KEY_HEADER = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+# What stands between two pieces of a key: line ends, also escaped ones, indents, quotes; never another marker.
+_KEY_GAP = r"(?:(?!-----)(?:\\++[nrt]?+|[^A-Za-z0-9\\]))*+"
+_KEY_FIELDS = rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info):\x20*[^\s\\]++)*+"
+# A key runs to its end marker. One that was cut off runs over its long pieces and the short one after them.
+_KEY_REST = (
+    r"(?:(?:(?!-----BEGIN\x20).)*?-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|{_KEY_FIELDS}(?:{_KEY_GAP}[A-Za-z0-9][A-Za-z0-9+/=]{{15,}}+)++(?:{_KEY_GAP}[A-Za-z0-9][A-Za-z0-9+/=]*+)?+)?"
+)
+
 RULES = (
     SecretRule(
         "assign",
@@ -45,7 +56,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 20),
     SecretRule("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    SecretRule("private_key", rf"(?s:{_KEY_HEADER}{_KEY_REST})", 0, 1, _KEY_HEADER),
     SecretRule("repo_token", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
 )
 #: Kinds that every scan reports; the rest are extra.
