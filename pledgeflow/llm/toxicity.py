@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pledgeflow.llm.texts import utf8_chunks
 from pledgeflow.sources.tables import read_table
 
-#: Labelled documents to learn from, at most so many of each label, and text bytes read of each.
-SAMPLE_DOCS, SAMPLE_BYTES = 3000, 8000
+#: Labelled documents to learn from, at most so many of each label.
+SAMPLE_DOCS = 3000
 LANDMARKS = 300
 TRAINING_WORDS = 12_000
 ROUNDS = 3
@@ -182,25 +182,38 @@ def _machine(insults: dict[bytes, float], harmless: list[bytes]) -> tuple[np.nda
     return (basis @ (whiten @ solution)).astype(np.float32), bias
 
 
-def train(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> ToxicityModel:
-    """Fit on labelled texts: two thirds teach the words, one third sets the limit.
+def distinct_words(text: Column) -> Column:
+    """The different words of each whole text, as letter codes."""
+
+    @F.arrow_udf("array<binary>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found: list[set[bytes]] = []
+            for content, offsets in utf8_chunks(texts):
+                words = letter_words(content, offsets)
+                sets: list[set[bytes]] = [set() for _ in offsets[1:]]
+                for at, word in zip(words.text.tolist(), words.spelled(), strict=True):
+                    sets[at].add(word)
+                found.extend(sets)
+            yield pa.array(map(sorted, found), pa.list_(pa.binary()))
+
+    return find(text)
+
+
+def train(texts: pa.ListArray, toxic: np.ndarray, clean_weight: float = 1.0) -> ToxicityModel:
+    """Fit on the different words of labelled texts: two thirds teach the words, one third sets the limit.
 
     ``clean_weight`` is the number of documents that each clean text stands for, relative
     to toxic ones.
     """
-    found: list[set[bytes]] = []
     once: dict[bytes, bytes] = {}  # one object for each different word
-    for content, offsets in utf8_chunks(texts):
-        words = letter_words(content, offsets)
-        sets: list[set[bytes]] = [set() for _ in offsets[1:]]
-        for text, word in zip(words.text.tolist(), words.spelled(), strict=True):
-            if 3 <= len(word) <= 40:
-                sets[text].add(once.setdefault(word, word))
-        found.extend(sets)
-    teach = np.arange(len(found)) % 3 > 0
+    teach = np.arange(len(texts)) % 3 > 0
+    found = {
+        text: {once.setdefault(word, word) for word in texts[text].as_py() if 3 <= len(word) <= 40} for text in np.flatnonzero(teach).tolist()
+    }
     counts: dict[bytes, list[int]] = {}
-    for text in np.flatnonzero(teach):
-        for word in found[text]:
+    for text, words in found.items():
+        for word in words:
             counts.setdefault(word, [0, 0])[int(toxic[text])] += 1
     # At first an insult is a word that several toxic documents hold and no other.
     enough = np.log(CHANCE) / np.log(max(toxic[teach].mean(), 1e-3)) if 0 < toxic[teach].mean() < 1 else 1
@@ -225,7 +238,9 @@ def train(texts: pa.Array, toxic: np.ndarray, clean_weight: float = 1.0) -> Toxi
         value = dict(zip(everything, sums.tolist(), strict=True))
         # Harmless words that look worst join the next round.
         harmless = list(dict.fromkeys(sorted(clean, key=lambda word: (-value[word], word))[: LANDMARKS // 2] + harmless))
-    return ToxicityModel(triples, _best_limit(ToxicityModel(triples, 0.0).worst(texts)[~teach], toxic[~teach], clean_weight))
+    others = (spelled_words(texts[text].as_py()) for text in np.flatnonzero(~teach).tolist())
+    worst = np.array([kernel_sums(words, triples).max(initial=-2) for words in others])
+    return ToxicityModel(triples, _best_limit(worst, toxic[~teach], clean_weight))
 
 
 def _best_limit(worst: np.ndarray, toxic: np.ndarray, clean_weight: float) -> float:
@@ -247,19 +262,20 @@ def held_out(doc_id: Column) -> Column:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
     """Learn from labelled documents that are not held out.
 
-    A fixed sample of at most ``SAMPLE_DOCS`` rows of each label is used, and the first
-    ``SAMPLE_BYTES`` characters of each text. Rows with a null label or id teach nothing.
-    Without toxic examples every text scores low.
+    A fixed sample of at most ``SAMPLE_DOCS`` rows of each label is used. Their texts are
+    read whole, in tasks; only their different words are gathered. Rows with a null label
+    or id teach nothing. Without toxic examples every text scores low.
     """
     known = labels.where(~held_out(F.col(id_column)) & F.col("toxic").isin(0, 1)).select(F.col(id_column).alias("id"), "toxic").distinct()
     order = F.xxhash64("id"), "id"
     sample = known.where("toxic = 1").orderBy(*order).limit(SAMPLE_DOCS).union(known.where("toxic = 0").orderBy(*order).limit(SAMPLE_DOCS))
-    texts = docs.select(F.col(id_column).alias("id"), F.substring(text_column, 1, SAMPLE_BYTES).alias("text"))
-    rows = texts.join(F.broadcast(sample), "id").orderBy(*order).select("text", "toxic").limit(4 * SAMPLE_DOCS).toArrow()
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    words = texts.join(F.broadcast(sample), "id").select("id", distinct_words(F.col("text")).alias("words"), "toxic")
+    rows = words.orderBy(*order).select("words", "toxic").limit(4 * SAMPLE_DOCS).toArrow()
     if not rows.num_rows:
         return ToxicityModel(np.zeros(_SYMBOLS**3, np.float32), 1.0)
     each = {row["toxic"]: max(1, row["count"] / SAMPLE_DOCS) for row in known.groupBy("toxic").count().collect()}
-    return train(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy() == 1, each.get(0, 1) / each.get(1, 1))
+    return train(rows.column("words").combine_chunks(), rows.column("toxic").to_numpy() == 1, each.get(0, 1) / each.get(1, 1))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
