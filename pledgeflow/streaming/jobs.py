@@ -9,7 +9,7 @@ it left off with no row lost or counted twice:
   total per word;
 * campaign preparation: raw rows prepared and appended to a Parquet folder by
   the file sink, whose commit log makes each batch appear exactly once;
-* CSV ingest: export files parsed as whole documents, accepted records and the
+* CSV ingest: export files parsed as whole documents by many tasks, accepted records and the
   quarantine appended per micro-batch;
 * scoring: unfinished campaigns scored with a model loaded once at start.
 
@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pledgeflow.operators import campaigns as C
 from pledgeflow.operators import words as W
 from pledgeflow.plans.models import score_rows
-from pledgeflow.sources import csv_records
+from pledgeflow.sources import csv_records, files
 from pledgeflow.sources.tables import RAW_CAMPAIGN_COLUMNS
 from pledgeflow.streaming.batch_log import latest_per_key, read_batches, write_batch
 
@@ -122,22 +122,19 @@ def start_csv_ingest(
 ) -> StreamingQuery:
     """Parse CSV export files landing anywhere under ``watch`` and append records and quarantine.
 
-    Each file is read whole (a file is the unit that lands) and split into its
-    lines; records are then parsed as in ``pledgeflow.sources.csv_records``.
+    A file is the unit that lands; many tasks read the lines of a large one. Records
+    are then parsed as in ``pledgeflow.sources.csv_records``.
     ``file_name`` maps a file's full path to the name recorded with its rows,
     by default its path relative to ``watch``.
     """
     name_of = file_name or relative_name(watch)
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("lineSep", files.LINE_END).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    docs = reader.load(watch).select(F.col("_metadata.file_path").alias("path"), "value")
+    landed = reader.load(watch).selectExpr(*files.LINE_PLACES)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(
-            name_of(F.col("path")).alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("pos", "line")
-        ).select("file_name", (F.col("pos") + F.lit(1)).cast("bigint").alias("line_no"), "line")
-        lines = lines.persist()
+        lines = files.number_lines(batch).withColumn("file_name", name_of(F.col("file_name"))).persist()
         try:
             accepted, malformed = csv_records.parse(lines, RAW_CAMPAIGN_COLUMNS)
             write_batch(accepted, raw_output, batch_id)
@@ -145,7 +142,7 @@ def start_csv_ingest(
         finally:
             lines.unpersist()
 
-    writer = docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch)
+    writer = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest_batch)
     return _trigger(writer, available_now).start()
 
 

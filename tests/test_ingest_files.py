@@ -11,6 +11,7 @@ from pledgeflow.functions.casts import lenient_int
 from pledgeflow.plans import csv_ingest, prepare, upsert
 from pledgeflow.sources import files
 from pledgeflow.sources.tables import RAW_CAMPAIGN_COLUMNS
+from pledgeflow.streaming import jobs
 
 HEADER = ",".join(RAW_CAMPAIGN_COLUMNS)
 RECORD = ["p1", "Name", "a, b", "100.0", "my-name", "False", "US", "USD", "1300000000", "1300000001", "1200000000", "1250000000", "3", "1"]
@@ -61,6 +62,28 @@ def test_lines_are_numbered_across_blocks(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_stream_reads_one_file_in_many_tasks(spark, scratch, monkeypatch):
+    records = [[f"p{i}", "two\nlines, one name", *RECORD[2:]] for i in range(300)]
+    folder = _write(f"{scratch}/in", HEADER, *map(_line, records), name="a.csv")
+    parts = []
+
+    def number(batch):
+        parts.append(batch.rdd.getNumPartitions())
+        return number_lines(batch)
+
+    number_lines = files.number_lines
+    monkeypatch.setattr(files, "number_lines", number)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        jobs.start_csv_ingest(spark, folder, f"{scratch}/raw", f"{scratch}/bad", f"{scratch}/ckpt").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = spark.read.parquet(f"{scratch}/raw").orderBy("line_no").select("file_name", "line_no", *RAW_CAMPAIGN_COLUMNS).collect()
+    assert [tuple(r) for r in got] == [("a.csv", 2 + 2 * i, *record) for i, record in enumerate(records)]
+    assert parts[0] > 4
+
+
 def test_line_ends_are_no_part_of_a_number(spark):
     rows = spark.createDataFrame([("20\n",), ("20\r",), ("20\r\n",), ("20",)], "c string")
     assert [r[0] for r in rows.select(lenient_int("c")).collect()] == [None, None, None, 20]
