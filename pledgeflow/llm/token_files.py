@@ -176,16 +176,25 @@ def write_token_files(
     scan_records(spark, f"{folder}/records").write.parquet(f"{folder}/index")
 
 
-def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write all documents as token files, read them back, and report each document's place and checksum."""
-    folder = scratch_path(spark, "token-files")
-    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    write_token_files(read_table(spark, data_dir, "documents"), folder, os.path.join(tokenizer_dir, TOKENIZER_FILE))
-    index = spark.read.parquet(f"{folder}/index")
-    # One row for each file. The names of the files follow the order of the documents.
+def token_starts(index: DataFrame) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) of every record; ``start`` counts the ids before it in all files.
+
+    The numbers in the names of the files follow the order of the documents. They are
+    compared as numbers, as large ones have more digits.
+    """
+    # One row for each file.
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    part, piece = (F.regexp_extract("file", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)[^-]*$"))
+    earlier = Window.orderBy(part, piece, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     return index.join(F.broadcast(files), "file").select(
         "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, read them back, and report each document's place and checksum."""
+    folder = scratch_path(spark, "token-files")
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    write_token_files(read_table(spark, data_dir, "documents"), folder, os.path.join(tokenizer_dir, TOKENIZER_FILE))
+    return token_starts(spark.read.parquet(f"{folder}/index"))
