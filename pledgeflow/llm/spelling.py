@@ -163,9 +163,10 @@ def near_words(vocabulary: DataFrame, filter_words: int = FILTER_WORDS) -> DataF
     if not found:
         return vocabulary.select("word", "n", F.col("word").alias("near"), F.col("n").alias("near_n"))
     exact = vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = reduce(DataFrame.unionByName, found).join(exact, "near").select("word", "n", "near", "near_n")
-    back = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return pairs.unionByName(back)
+    pairs = reduce(DataFrame.unionByName, found).join(exact, "near")
+    there = F.struct("word", "n", "near", "near_n")
+    back = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(there, back)))
 
 
 def spelling_groups(
