@@ -28,6 +28,7 @@ from pledgeflow.sources.tables import read_table
 #: Labelled documents to learn from, at most so many of each label.
 SAMPLE_DOCS = 3000
 LANDMARKS = 300
+#: Harmless words to begin with: the commonest, and a fixed share of the others; those that look worst join them.
 TRAINING_WORDS = 12_000
 ROUNDS = 3
 #: Insults from which disguised spellings are made for training.
@@ -39,6 +40,8 @@ CHANCE = 0.005
 GAP_DECAY = 0.6
 _GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 _SYMBOLS = 32
+#: Words whose similarities are worked out at once.
+_BLOCK = 500
 
 _SPACE = 255
 _LETTERS = np.zeros(256, np.uint8)
@@ -117,18 +120,24 @@ def _features(words: list[bytes]) -> np.ndarray:
         for p, q in _GAPS:
             if len(codes) > q:
                 np.add.at(out[:, column], (codes[:-q] * _SYMBOLS + codes[p : p - q]) * _SYMBOLS + codes[q:], GAP_DECAY ** (q - 2))
-    return out / _norms(np.array([len(word) for word in words]))
+    out /= _norms(np.array([len(word) for word in words])).astype(np.float32)
+    return out
 
 
 def _fit_machine(features: np.ndarray, signs: np.ndarray, weights: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
     """Weights and bias of a linear machine with squared hinge loss, by Newton steps."""
-    x = np.column_stack([features, np.ones(len(features))])
-    solution = np.zeros(x.shape[1])
+    size = features.shape[1] + 1
+    solution = np.zeros(size)
     for _ in range(20):
-        active = signs * (x @ solution) < 1
-        part = x[active] * weights[active, None]
-        target = part.T @ signs[active]
-        update = np.linalg.solve(part.T @ x[active] + penalty * np.eye(x.shape[1]), target)
+        squares, target = penalty * np.eye(size), np.zeros(size)
+        for at in range(0, len(features), _BLOCK):
+            rows = slice(at, at + _BLOCK)
+            x = np.column_stack([features[rows], np.ones(len(features[rows]))]).astype(float)
+            active = signs[rows] * (x @ solution) < 1
+            part = x[active] * weights[rows][active, None]
+            squares += part.T @ x[active]
+            target += part.T @ signs[rows][active]
+        update = np.linalg.solve(squares, target)
         if np.abs(update - solution).max() < 1e-6:
             break
         solution = update
@@ -171,14 +180,16 @@ def _machine(insults: dict[bytes, float], harmless: list[bytes]) -> tuple[np.nda
     bad = list(insults)
     basis = _features(landmarks)
     words = bad + harmless
-    similar = np.concatenate([kernel_sums(spelled_words(words[i : i + 1000]), basis) for i in range(0, len(words), 1000)])
     values, vectors = np.linalg.eigh((basis.T @ basis).astype(float))
     kept = values > 1e-4 * values[-1]
     whiten = vectors[:, kept] / np.sqrt(values[kept])
+    features = np.empty((len(words), whiten.shape[1]), np.float32)
+    for at in range(0, len(words), _BLOCK):
+        features[at : at + _BLOCK] = kernel_sums(spelled_words(words[at : at + _BLOCK]), basis) @ whiten
     signs = np.where(np.arange(len(words)) < len(bad), 1.0, -1.0)
     weights = np.append(np.sqrt([insults[word] for word in bad]), np.ones(len(harmless)))
     weights[: len(bad)] *= len(harmless) / weights[: len(bad)].sum() / 4
-    *solution, bias = _fit_machine(similar @ whiten, signs, weights)
+    *solution, bias = _fit_machine(features, signs, weights)
     return (basis @ (whiten @ solution)).astype(np.float32), bias
 
 
@@ -206,38 +217,42 @@ def train(texts: pa.ListArray, toxic: np.ndarray, clean_weight: float = 1.0) ->
     ``clean_weight`` is the number of documents that each clean text stands for, relative
     to toxic ones.
     """
-    once: dict[bytes, bytes] = {}  # one object for each different word
     teach = np.arange(len(texts)) % 3 > 0
-    found = {
-        text: {once.setdefault(word, word) for word in texts[text].as_py() if 3 <= len(word) <= 40} for text in np.flatnonzero(teach).tolist()
-    }
-    counts: dict[bytes, list[int]] = {}
-    for text, words in found.items():
-        for word in words:
-            counts.setdefault(word, [0, 0])[int(toxic[text])] += 1
+    coded = texts.flatten().dictionary_encode()
+    known = coded.dictionary.to_pylist()
+    # Entries are pairs of a teaching text and one of its different words, each word as its number.
+    word, text = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+    usable = np.array([3 <= len(w) <= 40 for w in known], bool)
+    entries = teach[text] & usable[word] if len(word) else np.zeros(0, bool)
+    word, text = word[entries], text[entries]
+    good, bad = (np.bincount(word[toxic[text] == kind], minlength=len(known)) for kind in (False, True))
     # At first an insult is a word that several toxic documents hold and no other.
     enough = np.log(CHANCE) / np.log(max(toxic[teach].mean(), 1e-3)) if 0 < toxic[teach].mean() < 1 else 1
-    value = {word: bad - enough for word, (good, bad) in counts.items() if not good}
-    clean = sorted((word for word, (good, _) in counts.items() if good), key=lambda word: (-counts[word][0], word))
+    suspect = (good == 0) & (bad > 0)
+    value = np.where(suspect, bad - enough, -np.inf)
+    evident = np.flatnonzero(value >= 0)
+    clean = np.array(sorted(np.flatnonzero(good).tolist(), key=lambda w: (-good[w], known[w])), np.int64)
     rare = clean[TRAINING_WORDS // 2 :]
-    harmless = clean[: TRAINING_WORDS // 2] + rare[:: max(1, 2 * len(rare) // TRAINING_WORDS)]
-    evident = {word: float(counts[word][1]) for word, surplus in value.items() if surplus >= 0}
+    harmless = [known[w] for w in (*clean[: TRAINING_WORDS // 2], *rare[:: max(1, 2 * len(rare) // TRAINING_WORDS)])]
+    doubtful = suspect[word] & toxic[text]
+    plain = np.setdiff1d(text[doubtful], text[np.isin(word, evident)])
     triples = np.zeros(_SYMBOLS**3, np.float32)
     for _ in range(ROUNDS):
-        insults = dict(evident)
-        for text in np.flatnonzero(teach & toxic):
-            options = [word for word in found[text] if not counts[word][0] and value[word] >= 0]
-            if options and evident.keys().isdisjoint(options):
-                worst = max(options, key=lambda word: (value[word], word))
-                insults[worst] = insults.get(worst, 0) + 1
+        insults = {known[w]: float(bad[w]) for w in evident}
+        # The word that looks worst in each toxic text without an evident insult.
+        options = np.flatnonzero(doubtful & np.isin(text, plain) & (value[word] >= 0))
+        worst_first = sorted(options.tolist(), key=lambda e: (text[e], value[word[e]], known[word[e]]), reverse=True)
+        for entry in {int(text[e]): e for e in reversed(worst_first)}.values():
+            insults[known[word[entry]]] = insults.get(known[word[entry]], 0) + 1
         if not insults or not harmless:
             break
         triples, bias = _machine(insults, harmless)
-        everything = list(counts)
-        sums = kernel_sums(spelled_words(everything), triples) + bias
-        value = dict(zip(everything, sums.tolist(), strict=True))
+        for at in range(0, len(known), 10 * _BLOCK):
+            part = np.flatnonzero(usable[at : at + 10 * _BLOCK]) + at
+            value[part] = kernel_sums(spelled_words([known[w] for w in part]), triples) + bias
         # Harmless words that look worst join the next round.
-        harmless = list(dict.fromkeys(sorted(clean, key=lambda word: (-value[word], word))[: LANDMARKS // 2] + harmless))
+        worst = [known[w] for w in clean[np.lexsort((np.arange(len(clean)), -value[clean]))[: LANDMARKS // 2]]]
+        harmless = list(dict.fromkeys(worst + harmless))
     others = (spelled_words(texts[text].as_py()) for text in np.flatnonzero(~teach).tolist())
     worst = np.array([kernel_sums(words, triples).max(initial=-2) for words in others])
     return ToxicityModel(triples, _best_limit(worst, toxic[~teach], clean_weight))
