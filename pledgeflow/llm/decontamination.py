@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeflow.llm.texts import Words, mix, utf8_chunks
+from pledgeflow.llm.texts import Words, mix, unused_name, utf8_chunks
 from pledgeflow.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -182,8 +182,9 @@ def hit_words(matches: str = "matches") -> Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that share no passage with the benchmark, with their columns."""
-    found = benchmark_matches(docs, benchmark, window, column="_matches")
-    return found.where(F.size(F.col("_matches")["spans"]) == 0).select(*docs.columns)
+    matches = unused_name(docs, "matches")
+    found = benchmark_matches(docs, benchmark, window, column=matches)
+    return found.where(F.size(F.col(matches)["spans"]) == 0).select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

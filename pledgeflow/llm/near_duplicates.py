@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by SetSketch registers.
 
-Each document is the set of its two-word shingles. A sketch holds one small number for
+Each document is the set of its shingles, which are runs of a few words. A sketch holds one small number for
 each of many hash functions: the exponent of the smallest hash value, on a fine
 exponential scale. Sketches of parts merge by taking the larger number, and the share of
 equal numbers in two sketches follows the similarity of the sets.
@@ -59,17 +59,21 @@ _SKETCH = "struct<n_shingles:bigint,print_a:bigint,print_b:bigint,registers:bina
 _ARROW_SKETCH = pa.struct([("n_shingles", pa.int64()), ("print_a", pa.int64()), ("print_b", pa.int64()), ("registers", pa.binary())])
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted fingerprints of each text's different two-word shingles.
+def shingle_sets(texts: pa.Array, length: int = 2) -> Iterator[np.ndarray]:
+    """The sorted fingerprints of each text's different runs of ``length`` words.
 
-    A text of one word has that word as its only shingle; one without words has none.
+    A text of fewer words is its only shingle; one without words has none.
     """
     words = Words(SEPARATORS)
     for content, offsets in utf8_chunks(texts):
         prints, _, first = words.find(content, offsets)
-        pairs = mix(prints[:-1] * np.uint64(3) + prints[1:])
+        # runs[n - 1] holds the fingerprint of n words from each word on.
+        runs = [prints]
+        for n in range(1, length):
+            runs.append(mix(runs[-1][:-1] * np.uint64(3) + prints[n:]) if len(runs[-1]) else runs[-1])
         for begin, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-            yield np.unique(pairs[begin : end - 1]) if end - begin > 1 else prints[begin:end]
+            n = min(length, end - begin)
+            yield np.unique(runs[n - 1][begin : end - n + 1]) if n else prints[begin:end]
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -82,9 +86,9 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(SCALE)), 0, TRUNCATED).astype(np.uint16)
 
 
-def _sketches(texts: pa.Array) -> pa.Array:
+def _sketches(texts: pa.Array, length: int) -> pa.Array:
     rows = []
-    for shingles in shingle_sets(texts):
+    for shingles in shingle_sets(texts, length):
         sums = [int(part.sum(dtype=np.uint64).view(np.int64)) for part in (shingles, mix(shingles + np.uint64(1)))]
         rows.append((len(shingles), *sums, sketch(shingles).tobytes() if len(shingles) else None))
     columns = list(zip(*rows, strict=True)) or [[]] * 4
@@ -136,13 +140,13 @@ def _likely(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").where(near).where(likely("r_a", "r_b", "n_a", "n_b")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets share ``percent`` of their union."""
 
     @F.arrow_udf("boolean")
     def linked(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for one, other in zip(shingle_sets(left), shingle_sets(right), strict=True):
+        for one, other in zip(shingle_sets(left, length), shingle_sets(right, length), strict=True):
             shared = len(one) + len(other) - len(np.union1d(one, other))
             out.append(100 * shared >= percent * (len(one) + len(other) - shared))
         return pa.array(out, pa.bool_())
@@ -208,10 +212,10 @@ def _meetings(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("meeting", F.xxhash64(key, "x", "y")).select("meeting", "node", "component", "own", "met")
 
 
-def _linked(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+def _linked(rows: pd.DataFrame, percent: int, length: int) -> pd.DataFrame:
     """The searching nodes whose full sets link them with a node of the group they meet."""
     rows = rows.sort_values("meeting", ignore_index=True)
-    sets = list(shingle_sets(pa.array(rows["text"], pa.large_string())))
+    sets = list(shingle_sets(pa.array(rows["text"], pa.large_string()), length))
     own = rows["own"].to_numpy()
     bounds = np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1
     linked = np.zeros(len(rows), bool)
@@ -230,7 +234,7 @@ def _linked(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return rows.loc[linked, ["node", "component"]]
 
 
-def _linked_groups(reach: DataFrame, members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _linked_groups(reach: DataFrame, members: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """The rows (node, component) of ``reach`` whose node has a link into that group; some rows may repeat.
 
     A group's texts travel once for each block of searching nodes, not once for each pair.
@@ -247,7 +251,7 @@ def _linked_groups(reach: DataFrame, members: DataFrame, texts: DataFrame, perce
     calls = (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        return _linked(rows, percent)
+        return _linked(rows, percent, length)
 
     return (
         rows.select("meeting", "node", "component", "own")
@@ -258,11 +262,16 @@ def _linked_groups(reach: DataFrame, members: DataFrame, texts: DataFrame, perce
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: int = SIMILARITY
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    similarity: int = SIMILARITY,
+    shingle_words: int = 2,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
-    Two documents are linked if their sets share at least ``similarity`` percent of their
+    A document is the set of its runs of ``shingle_words`` words; one with fewer words is its
+    only run. Two documents are linked if their sets share at least ``similarity`` percent of their
     union, and a component holds all that are linked directly or through others; it is
     named by its smallest id. Null and empty texts, and texts without words, stand alone.
     Rows with a null id are left out, as nothing can refer to them. Other columns are
@@ -271,7 +280,7 @@ def near_duplicate_groups(
 
     @F.arrow_udf(_SKETCH)
     def sketches(texts: pa.Array) -> pa.Array:
-        return _sketches(texts)
+        return _sketches(texts, shingle_words)
 
     @F.arrow_udf("array<bigint>")
     def band_keys(registers: pa.Array) -> pa.Array:
@@ -296,12 +305,12 @@ def near_duplicate_groups(
     texts = cut_lineage(texts.withColumnRenamed("doc_id", "node").join(involved, "node", "left_semi").dropDuplicates(["node"]))
 
     pairs = buckets.where("node != lowest").select(F.col("node").alias("a"), F.col("lowest").alias("b")).distinct()
-    links = cut_lineage(_confirmed(_likely(pairs, compared, least), texts, similarity))
+    links = cut_lineage(_confirmed(_likely(pairs, compared, least), texts, similarity, shingle_words))
     groups = connected_components(links)
     members = compared.join(groups, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("component"))
     members = cut_lineage(members)
     reach = cut_lineage(_other_groups(buckets, members, compared, least))
-    more = _linked_groups(reach, members, texts, similarity).join(members.select("node", F.col("component").alias("a")), "node")
+    more = _linked_groups(reach, members, texts, similarity, shingle_words).join(members.select("node", F.col("component").alias("a")), "node")
     # The groups found so far are the nodes of a much smaller graph.
     merged = connected_components(more.select("a", F.col("component").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("whole"))
     groups = members.join(merged, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
@@ -312,10 +321,20 @@ def near_duplicate_groups(
     )
 
 
-def remove_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest id of every near-duplicate group; rows with a null id stay."""
-    extra = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+def remove_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """``docs`` with only the smallest id of every near-duplicate group; rows with a null id stay.
+
+    Texts count as near duplicates by runs of five words, which keeps texts that only share
+    common phrases. Of rows with the same id one stays.
+    """
+    extra = near_duplicate_groups(docs, shingle_words=shingle_words).where("component_id != doc_id").select("doc_id")
+    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    counted = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = cut_lineage(counted.where("rows > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgeflow.llm.automaton import LineScanner
-from pledgeflow.llm.texts import utf8_chunks
+from pledgeflow.llm.texts import unused_name, utf8_chunks
 from pledgeflow.sources.tables import read_table
 
 
@@ -41,11 +41,11 @@ _KEY_HEADER = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
 # What stands between two pieces of a key: line ends, also escaped ones, indents, quotes; never another marker.
 _KEY_GAP = r"(?:(?!-----)(?:\\++[nrt]?+|[^A-Za-z0-9\\]))*+"
 _KEY_FIELDS = rf"(?:{_KEY_GAP}(?:Proc-Type|DEK-Info):\x20*[^\s\\]++)*+"
-# A key runs to its end marker. One that was cut off runs over its long pieces and the short one after them.
-_KEY_REST = (
-    r"(?:(?:(?!-----BEGIN\x20).)*?-----END [A-Z ]*PRIVATE KEY-----"
-    rf"|{_KEY_FIELDS}(?:{_KEY_GAP}[A-Za-z0-9][A-Za-z0-9+/=]{{15,}}+)++(?:{_KEY_GAP}[A-Za-z0-9][A-Za-z0-9+/=]*+)?+)?"
-)
+_KEY_END = "-----END [A-Z ]*PRIVATE KEY-----"
+_SHORT_PIECE = rf"(?:{_KEY_GAP}[A-Za-z0-9][A-Za-z0-9+/=]*+)?+"
+_LONG_PIECE = rf"(?:{_KEY_GAP}[A-Za-z0-9][A-Za-z0-9+/=]{{15,}}+)"
+# A key runs over its long pieces and the short one after them, to its end marker unless it was cut off.
+_KEY_REST = rf"{_KEY_FIELDS}(?:{_LONG_PIECE}*+{_SHORT_PIECE}{_KEY_GAP}{_KEY_END}|{_LONG_PIECE}++{_SHORT_PIECE})"
 
 RULES = (
     SecretRule(
@@ -56,7 +56,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", 0, 20),
     SecretRule("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
-    SecretRule("private_key", rf"(?s:{_KEY_HEADER}{_KEY_REST})", 0, 1, _KEY_HEADER),
+    SecretRule("private_key", rf"(?s:{_KEY_HEADER}(?:{_KEY_REST})?)", 0, 1, _KEY_HEADER),
     SecretRule("repo_token", r"gh[oprsu]_[A-Za-z0-9]+", 0, 40),
 )
 #: Kinds that every scan reports; the rest are extra.
@@ -108,7 +108,7 @@ def mask_secrets(docs: DataFrame, text_column: str = "text", rules: Sequence[Sec
 
     Overlapping secrets are replaced together, under the kind of the first.
     """
-    spans = "_secret_spans"
+    spans = unused_name(docs, "secret_spans")
     text = F.col(text_column)
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 CHUNK_BYTES = 2_000_000
 
@@ -42,6 +43,14 @@ def utf8_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[np.
         first = last
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``table`` is called so in any case."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit moves every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgeflow.llm.texts import utf8_chunks
+from pledgeflow.llm.texts import unused_name, utf8_chunks
 from pledgeflow.sources.tables import read_table
 
 #: Labelled documents to learn from, at most so many of each label.
@@ -227,7 +227,8 @@ def train(texts: pa.ListArray, toxic: np.ndarray, clean_weight: float = 1.0) ->
     word, text = word[entries], text[entries]
     good, bad = (np.bincount(word[toxic[text] == kind], minlength=len(known)) for kind in (False, True))
     # At first an insult is a word that several toxic documents hold and no other.
-    enough = np.log(CHANCE) / np.log(max(toxic[teach].mean(), 1e-3)) if 0 < toxic[teach].mean() < 1 else 1
+    share = toxic[teach].mean() if teach.any() else 0
+    enough = np.log(CHANCE) / np.log(max(share, 1e-3)) if 0 < share < 1 else 1
     suspect = (good == 0) & (bad > 0)
     value = np.where(suspect, bad - enough, -np.inf)
     evident = np.flatnonzero(value >= 0)
@@ -307,8 +308,9 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.5, with their columns."""
-    scored = docs.withColumn("_toxicity", toxicity_score(F.col("text"), fit_toxicity(docs, labels)))
-    return scored.where("_toxicity < 0.5").select(*docs.columns)
+    score = unused_name(docs, "toxicity")
+    scored = docs.withColumn(score, toxicity_score(F.col("text"), fit_toxicity(docs, labels)))
+    return scored.where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
