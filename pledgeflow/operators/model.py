@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from math import ceil, log
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -36,14 +37,17 @@ from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
     CountVectorizerModel,
+    ElementwiseProduct,
     OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
     StopWordsRemover,
     StringIndexer,
     VectorAssembler,
+    VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,16 +154,46 @@ class FittedFeatures:
         self.rows.unpersist()
 
 
-def fit_vocabulary(tokens: DataFrame, settings: ClassifierSettings) -> CountVectorizerModel:
-    """The term-count stage, with its vocabulary chosen by a distributed cut-off.
+@dataclass
+class Vocabulary:
+    """The terms a classifier counts, most frequent first, and how many of ``documents`` hold each."""
+
+    terms: list[str]
+    doc_freqs: list[int]
+    documents: int
+
+    @classmethod
+    def of(cls, kept: DataFrame, documents: int) -> Vocabulary:
+        """From rows ``[term, doc_freq, total_count]``, at most the vocabulary's size; ties go by term."""
+        rows = sorted(kept.select("term", "doc_freq", "total_count").collect(), key=lambda r: (-r.total_count, r.term))
+        return cls([r.term for r in rows], [r.doc_freq for r in rows], documents)
+
+    def stages(self) -> list:
+        """Count the terms and weigh them by ``ln((N + 1) / (df + 1))``; nothing without terms."""
+        if not self.terms:
+            return []
+        counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol="tokens", outputCol="tf", minTF=1.0)
+        weights = Vectors.dense([log((self.documents + 1) / (df + 1)) for df in self.doc_freqs])
+        return [counter, ElementwiseProduct(scalingVec=weights, inputCol="tf", outputCol="tfidf")]
+
+
+def tokens_of(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``tokens`` that the classifier counts."""
+    return PipelineModel(stages=feature_stages()[:3]).transform(rows)
+
+
+def fit_vocabulary(tokens: DataFrame, settings: ClassifierSettings) -> Vocabulary:
+    """The kept terms, chosen by a distributed cut-off.
 
     ``CountVectorizer.fit`` gathers each partition's top terms on the driver,
     up to the vocabulary size from every partition. Here the kept terms are
     found from a histogram of term counts (``features.fit_vocabulary``) and only
-    the final vocabulary, at most ``vocab_size`` terms, reaches the driver; it is
-    ordered by corpus count, ties by term.
+    the final vocabulary, at most ``vocab_size`` terms, reaches the driver. A ``min_df``
+    below 1 is a share of the documents.
     """
     docs = tokens.select(term_frequencies("tokens").alias("tf"))
+    documents = tokens.count()
+    least = settings.min_df if settings.min_df >= 1 else ceil(settings.min_df * documents)
     cached: list[DataFrame] = []
 
     def keep_in_cache(stats: DataFrame) -> DataFrame:
@@ -167,29 +201,33 @@ def fit_vocabulary(tokens: DataFrame, settings: ClassifierSettings) -> CountVect
         return cached[-1]
 
     try:
-        kept = fit_corpus_vocabulary(docs, "tf", settings.vocab_size, int(settings.min_df), keep_in_cache)
-        rows = kept.select("term", "total_count").collect()
+        return Vocabulary.of(fit_corpus_vocabulary(docs, "tf", settings.vocab_size, int(least), keep_in_cache), documents)
     finally:
         for df in cached:
             df.unpersist()
-    ranked = sorted(((r.total_count, r.term) for r in rows), key=lambda x: (-x[0], x[1]))
-    return CountVectorizerModel.from_vocabulary([t for _, t in ranked], inputCol="tokens", outputCol="tf", minTF=1.0)
 
 
-def fit_features(train: DataFrame, settings: ClassifierSettings | None = None) -> FittedFeatures:
+def fit_codes(train: DataFrame, with_text: bool = True) -> list:
+    """Category codes fitted on ``train``, and the assembler of all features."""
+    indexer, encoder, assembler = feature_stages()[-3:]
+    if not with_text:
+        assembler.setInputCols([c for c in assembler.getInputCols() if c != "tfidf"])
+    return [*Pipeline(stages=[indexer, encoder]).fit(train.select(*CATEGORIES)).stages, assembler]
+
+
+def fit_features(
+    train: DataFrame, settings: ClassifierSettings | None = None, vocabulary: Vocabulary | None = None
+) -> FittedFeatures:
     """Fit the feature stages on ``train`` and keep its ``[features, label]`` rows cached.
 
     Several classifiers can then be fitted on the same features without
-    tokenizing and counting the text again.
+    tokenizing and counting the text again. Document frequencies are known with the
+    vocabulary, so weighing terms takes no pass of its own; a ``vocabulary`` that is given
+    saves the other one. Without terms the other features are used.
     """
     s = settings or ClassifierSettings()
-    # The term-count estimator is replaced by a stage with a distributed vocabulary.
-    fill, tokenizer, remover, _term_counts, *weighting_and_codes = feature_stages(s)
-    text = PipelineModel(stages=[fill, tokenizer, remover])
-    tokens = text.transform(train)
-    counter = fit_vocabulary(tokens, s)
-    rest = Pipeline(stages=weighting_and_codes).fit(counter.transform(tokens))
-    model = PipelineModel(stages=[*text.stages, counter, *rest.stages])
+    counting = (vocabulary or fit_vocabulary(tokens_of(train), s)).stages()
+    model = PipelineModel(stages=[*feature_stages(s)[:3], *counting, *fit_codes(train, bool(counting))])
     rows = model.transform(train).select(FEATURES, LABEL).persist()
     return FittedFeatures(model=model, rows=rows)
 
@@ -219,6 +257,17 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def score_with_all(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    """``[model, label, probability, prediction]`` of classifiers on the same feature stages, which run once."""
+    first = next(iter(models.values()))
+    scored = PipelineModel(first.stages[:-1]).transform(rows).select(FEATURES, LABEL)
+    for i, model in enumerate(models.values()):
+        result = F.struct(vector_to_array("probability")[1].alias("probability"), F.col("prediction").cast("int").alias("prediction"))
+        scored = model.stages[-1].transform(scored).withColumn(f"result_{i}", result).drop("rawPrediction", "probability", "prediction")
+    results = [F.struct(F.lit(name).alias("model"), F.col(f"result_{i}.*")) for i, name in enumerate(models)]
+    return scored.select(LABEL, F.inline(F.array(*results))).select("model", LABEL, "probability", "prediction")
+
+
 def _fit_candidates(features: FittedFeatures, mixes: list[float]) -> list[PipelineModel]:
     """One classifier per elastic-net mix on the same cached features, fitted concurrently."""
     settings = [ClassifierSettings(reg_param=TUNING_REG, elastic_net=m) for m in mixes]
@@ -286,43 +335,81 @@ def tune_kfold(
 
     Folds come from the ``fold`` column, so they repeat across runs. For each
     fold, features are fitted once on the other folds and every candidate
-    classifier on them; the mean AUC over folds decides (ties to the smallest
-    mix). A fold whose held-out rows hold only one class has no AUC and is left
-    out of the mean (0.5 when no fold has both classes). Up to ``parallelism``
+    classifier on them; the mean AUC over all folds decides (ties to the smallest
+    mix). Every fold must hold both labels. Up to ``parallelism``
     folds (default: all) are fitted concurrently.
     """
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="probability", labelCol=LABEL, metricName="areaUnderROC", numBins=0
     )
+    held = {tuple(r) for r in train.select(fold, LABEL).distinct().collect()}
+    lacking = sorted({k for k in range(folds) if len([label for f, label in held if f == k]) < 2})
+    if lacking:
+        raise ValueError(f"folds {lacking} do not hold both labels; use fewer folds or more rows")
 
-    def fold_metrics(k: int) -> list[float] | None:
-        held_out = train.where(F.col(fold) == F.lit(k))
-        classes = held_out.agg(F.count_distinct(LABEL)).first()[0]
-        if classes < 2:
-            return None
+    def fold_metrics(k: int) -> list[float]:
         features = fit_features(train.where(F.col(fold) != F.lit(k)))
         try:
             models = _fit_candidates(features, mixes)
         finally:
             features.release()
-        return _metrics(models, held_out, evaluator)
+        return _metrics(models, train.where(F.col(fold) == F.lit(k)), evaluator)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism or folds)) as pool:
-        per_fold = [f for f in pool.map(fold_metrics, range(folds)) if f is not None]
-    if per_fold:
-        metrics = [sum(f[i] for f in per_fold) / len(per_fold) for i in range(len(mixes))]
-    else:
-        metrics = [0.5] * len(mixes)
+        per_fold = list(pool.map(fold_metrics, range(folds)))
+    metrics = [sum(f[i] for f in per_fold) / folds for i in range(len(mixes))]
     return Tuning(mixes=list(mixes), metrics=metrics, best=_best(metrics, mixes, higher_is_better=True))
 
 
+@dataclass
+class Candidate:
+    """One point of the full grid and its error on the held-out rows."""
+
+    min_df: int
+    elastic_net: float
+    rmse: float
+
+
+def tune_vocabulary(
+    train: DataFrame, key: str, min_dfs: list[int], train_percent: int = 80, mixes: list[float] = ELASTIC_NET_GRID
+) -> list[Candidate]:
+    """Hold-out tuning of the vocabulary's least document frequency together with the elastic-net mix.
+
+    Rows are divided as in ``tune_holdout``. The terms of a higher ``min_df`` are among those of a
+    lower one, so the text is turned into vectors once, for the lowest, and the other vocabularies are
+    slices of them. A vocabulary may be empty.
+    """
+    bucket = key_bucket(key, HOLDOUT_SALT)
+    fit_rows, check_rows = train.where(bucket < F.lit(train_percent)), train.where(bucket >= F.lit(train_percent))
+    vocabulary = fit_vocabulary(tokens_of(fit_rows), ClassifierSettings(min_df=min(min_dfs)))
+    features = fit_features(fit_rows, vocabulary=vocabulary)
+    checked = features.model.transform(check_rows).select(FEATURES, LABEL).persist()
+    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
+    width = features.rows.first()[FEATURES].size
+
+    def candidate(point: tuple[int, float]) -> Candidate:
+        least, mix = point
+        kept = [i for i, df in enumerate(vocabulary.doc_freqs) if df >= least]
+        slicer = VectorSlicer(inputCol=FEATURES, outputCol="kept", indices=[*kept, *range(len(vocabulary.terms), width)])
+        lr = classifier_stage(ClassifierSettings(reg_param=TUNING_REG, elastic_net=mix)).setFeaturesCol("kept")
+        model = lr.fit(slicer.transform(features.rows))
+        return Candidate(least, mix, float(evaluator.evaluate(model.transform(slicer.transform(checked)))))
+
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return list(pool.map(candidate, [(least, mix) for least in min_dfs for mix in mixes]))
+    finally:
+        features.release()
+        checked.unpersist()
+
+
 def feature_names(model: PipelineModel) -> list[str]:
     """Names of the assembled features in vector order.
 
     ``tf_idf:<term>`` per vocabulary term, the numeric columns, then
     ``<column>:<value>`` per indexed category (the slot of unseen values is dropped).
     """
-    vocabulary = next(s for s in model.stages if hasattr(s, "vocabulary")).vocabulary
+    vocabulary = next((s.vocabulary for s in model.stages if hasattr(s, "vocabulary")), [])
     indexer = next(s for s in model.stages if hasattr(s, "labelsArray"))
     names = [f"tf_idf:{t}" for t in vocabulary] + list(NUMERIC)
     for column, labels in zip(CATEGORIES, indexer.labelsArray):

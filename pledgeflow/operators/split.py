@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgeflow.operators.ranking import global_rank
+
 TRAIN = "train"
 TEST = "test"
 # Salt hashed in front of the key, and the share of hash buckets (of 100) for training.
@@ -43,6 +45,12 @@ def random_split(df: DataFrame, train_weight: float = 0.8, seed: int = 42, out:
     return df.withColumn(out, F.when(F.rand(seed) < F.lit(train_weight), F.lit(TRAIN)).otherwise(F.lit(TEST)))
 
 
-def fold_column(key: Column | str, folds: int, salt: str = "fold") -> Column:
-    """A repeatable fold number in ``[0, folds)`` from a hash of the key."""
-    return key_bucket(key, salt, folds).cast("int")
+def with_folds(df: DataFrame, label: str, folds: int, out: str = "fold") -> DataFrame:
+    """Add ``out``: a repeatable fold number in ``[0, folds)``, dealt out in turn within each label.
+
+    Every fold gets a row of each label that has at least ``folds`` rows. The order in which rows
+    are dealt follows from a hash of their values.
+    """
+    rows = df.withColumn("__deal", F.xxhash64(*df.columns))
+    dealt = global_rank(rows, [F.col(label), F.col("__deal"), F.to_json(F.struct(*df.columns))], "__rank")
+    return dealt.withColumn(out, (F.col("__rank") % folds).cast("int")).drop("__rank", "__deal")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from pledgeflow.operators import campaigns as C
-from pledgeflow.operators import metrics as M
 from pledgeflow.operators import model as ML
 from pledgeflow.operators import split as S
 from pledgeflow.session import scratch_path
@@ -28,8 +27,8 @@ TUNED = "tuned"
 FOLDS = 5
 
 
-def as_classifier_input(prepared: DataFrame) -> DataFrame:
-    """Prepared campaign rows renamed to the classifier's input columns."""
+def as_classifier_input(prepared: DataFrame, also: list[str] | None = None) -> DataFrame:
+    """Prepared campaign rows renamed to the classifier's input columns, and those named in ``also``."""
     return prepared.select(
         KEY,
         "text",
@@ -39,6 +38,7 @@ def as_classifier_input(prepared: DataFrame) -> DataFrame:
         F.col("days_prepa").alias("hours_prepa"),
         "goal",
         ML.LABEL,
+        *(also or []),
     )
 
 
@@ -90,7 +90,7 @@ def tune_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean five-fold AUC of each elastic-net mix; the best is refitted on all training rows and saved."""
     train, _ = _training_sets(spark, data_dir)
-    train = train.withColumn("fold", S.fold_column(KEY, FOLDS)).persist()
+    train = S.with_folds(train, ML.LABEL, FOLDS).persist()
     try:
         tuning = ML.tune_kfold(train, "fold", FOLDS)
         ML.fit(train, tuning.best_settings).write().overwrite().save(scratch_path(spark, "tuned_kfold_model"))
@@ -169,11 +169,14 @@ class TrainingRun:
     tuned: PipelineModel
 
 
+def rows_left_out(rows: DataFrame) -> DataFrame:
+    """``[rows_left_out]``: how many rows have no label of 0 or 1."""
+    return rows.where(~F.col(ML.LABEL).isin(0, 1) | F.col(ML.LABEL).isNull()).agg(F.count(F.lit(1)).alias("rows_left_out"))
+
+
 def train_and_evaluate_rows(rows: DataFrame, model_path: str) -> TrainingRun:
     """Split, fit base and tuned models on training rows, save the tuned one, score test rows."""
-    left_out = rows.where(~F.col(ML.LABEL).isin(0, 1) | F.col(ML.LABEL).isNull()).agg(
-        F.count(F.lit(1)).alias("rows_left_out")
-    )
+    left_out = rows_left_out(rows)
     train, test = split_sets(rows)
     train = train.persist()
     try:
@@ -181,22 +184,14 @@ def train_and_evaluate_rows(rows: DataFrame, model_path: str) -> TrainingRun:
         features = ML.fit_features(train)
         try:
             base = ML.with_classifier(features, ML.ClassifierSettings())
-            tuning = ML.tune_holdout(train, KEY)
-            tuned = ML.with_classifier(features, tuning.best_settings)
+            tuned = ML.with_classifier(features, ML.tune_holdout(train, KEY).best_settings)
         finally:
             features.release()
     finally:
         train.unpersist()
     tuned.write().overwrite().save(model_path)
-    parts = []
-    for name, model in ((BASE, base), (TUNED, tuned)):
-        scored = _scored(model, test)
-        parts.append(
-            M.confusion_counts(scored, ML.LABEL, "prediction", "count").select(
-                F.lit(name).alias("model"), ML.LABEL, "prediction", "count"
-            )
-        )
-    confusion = parts[0].unionByName(parts[1])
+    scored = ML.score_with_all({BASE: base, TUNED: tuned}, test)
+    confusion = scored.groupBy("model", ML.LABEL, "prediction").agg(F.count(F.lit(1)).alias("count"))
     return TrainingRun(left_out=left_out, confusion=confusion, model_path=model_path, base=base, tuned=tuned)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pledgeflow.plans import features as feature_plans
+from pledgeflow.operators.split import with_folds
 from pledgeflow.plans import models as plans
 from tests.conftest import duck, duck_rows
 
@@ -111,7 +112,7 @@ def test_tune_kfold_chooses_the_best_mean_auc(spark, small_dir):
     assert best.chosen and sum(r.chosen for r in rows) == 1
 
 
-def test_kfold_skips_single_class_folds(spark):
+def test_kfold_refuses_folds_with_one_label(spark):
     from pledgeflow.operators import model as ML
 
     # Made-up campaigns: fold 0 holds only label 1, so it has no AUC.
@@ -124,5 +125,9 @@ def test_kfold_skips_single_class_folds(spark):
         "project_id string, text string, country2 string, currency2 string, days_campaign int, "
         "hours_prepa int, goal int, final_status int, fold int",
     )
-    tuning = ML.tune_kfold(df, "fold", 5)
-    assert all(0.0 <= m <= 1.0 for m in tuning.metrics)
+    with pytest.raises(ValueError, match=r"folds \[0\]"):
+        ML.tune_kfold(df, "fold", 5)
+    dealt = with_folds(df.drop("fold"), "final_status", 5)
+    assert dealt.select("fold", "final_status").distinct().count() == 10
+    assert sorted(dealt.collect()) == sorted(with_folds(df.drop("fold").repartition(3), "final_status", 5).collect())
+    assert all(0.0 <= m <= 1.0 for m in ML.tune_kfold(dealt, "fold", 5).metrics)
