@@ -51,6 +51,23 @@ def ingest_files(spark: SparkSession, path: str, raw_path: str, quarantine_path:
     return ingest_lines(files.read_numbered_lines(spark, path), raw_path, quarantine_path)
 
 
+def load_folder(spark: SparkSession, folder: str, raw_path: str, quarantine_path: str) -> IngestRun:
+    """Load all CSV exports under ``folder`` into one raw table, each value by the header of its own file.
+
+    Headers may differ in order and leave columns out, which are then null. Values come back
+    character for character. Records whose field count differs from their header's go to the
+    quarantine with their file's name; an unknown column is an error that names the file.
+    """
+    recs = csv_records.records(files.read_numbered_lines(spark, folder), keep_returns=True).persist()
+    try:
+        accepted, malformed = csv_records.split_records(recs, RAW_CAMPAIGN_COLUMNS, all_needed=False)
+        files.write_parquet(accepted.select(*RAW_CAMPAIGN_COLUMNS), raw_path)
+        files.write_parquet(malformed, quarantine_path)
+    finally:
+        recs.unpersist()
+    return IngestRun(spark.read.parquet(raw_path), spark.read.parquet(quarantine_path), raw_path, quarantine_path)
+
+
 def _run(spark: SparkSession, data_dir: str) -> IngestRun:
     lines = read_table(spark, data_dir, CSV_LINES)
     return ingest_lines(lines, scratch_path(spark, "campaigns_raw"), scratch_path(spark, "campaigns_quarantine"))

@@ -115,31 +115,37 @@ def record_positions(
     return rows.select("file", "line_no", "record_line")
 
 
-def with_record_starts(
-    lines: DataFrame, file: str = "file_name", line_no: str = "line_no", line: str = "line", chunk: int = CHUNK
-) -> DataFrame:
-    """``[file, line_no, line, record_line]``: each line that belongs to a record (carriage
-    return removed), with the line number where that record starts."""
-    positions = record_positions(lines, file, line_no, line, chunk)
-    text = lines.select(
-        F.col(file).alias("file"), F.col(line_no).alias("line_no"), _strip_cr(F.col(line)).alias("line")
-    )
-    return text.join(positions, ["file", "line_no"]).select("file", "line_no", "line", "record_line")
+def _without_line_ends(lines: DataFrame, file: str, line_no: str, line: str) -> DataFrame:
+    """``[file, line_no, line]`` without the carriage returns of files whose first line ends with one.
+
+    In other files a carriage return before a newline is part of a quoted value.
+    """
+    returns = lines.where((F.col(line_no) == 1) & F.col(line).endswith("\r")).select(F.col(file).alias("file"), F.lit(True).alias("returns"))
+    rows = lines.select(F.col(file).alias("file"), F.col(line_no).alias("line_no"), F.col(line).alias("line"))
+    stripped = F.when(F.col("returns"), _strip_cr(F.col("line"))).otherwise(F.col("line"))
+    return rows.join(bounded(returns.distinct()), "file", "left").select("file", "line_no", stripped.alias("line"))
 
 
 def records(
-    lines: DataFrame, file: str = "file_name", line_no: str = "line_no", line: str = "line", chunk: int = CHUNK
+    lines: DataFrame,
+    file: str = "file_name",
+    line_no: str = "line_no",
+    line: str = "line",
+    chunk: int = CHUNK,
+    keep_returns: bool = False,
 ) -> DataFrame:
     """``[file, record_line, text, fields, is_header]``: one row per CSV record.
 
     ``text`` is the record's physical lines joined by newlines; ``fields`` its
     values (an unquoted empty field is null, a quoted one is ''); ``is_header``
-    marks each file's first record.
+    marks each file's first record. Carriage returns at line ends are dropped; with
+    ``keep_returns`` only where the file ends its lines so.
     """
     positions = cut_lineage(record_positions(lines, file, line_no, line, chunk))
-    text = lines.select(
-        F.col(file).alias("file"), F.col(line_no).alias("line_no"), _strip_cr(F.col(line)).alias("line")
-    )
+    if keep_returns:
+        text = _without_line_ends(lines, file, line_no, line)
+    else:
+        text = lines.select(F.col(file).alias("file"), F.col(line_no).alias("line_no"), _strip_cr(F.col(line)).alias("line"))
     placed = text.join(positions, ["file", "line_no"])
     grouped = placed.groupBy("file", "record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("__lines")
@@ -174,35 +180,44 @@ def parse(
     """Parse line tables into ``(accepted, malformed)``.
 
     accepted: ``[file_name, line_no, *expected]`` for records with exactly as many
-    fields as ``expected`` has names, values taken by the file's header names. A header
-    of as many different names that lacks an expected one is an error naming the file.
+    fields as the file's header, values taken by its names. A header with unknown, repeated
+    or missing names is an error naming the file.
     malformed: ``[file_name, line_no, field_count, raw]`` for the other non-header records.
     """
     return split_records(records(lines, file, line_no, line, chunk), expected)
 
 
-def split_records(recs: DataFrame, expected: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, malformed)`` from the output of ``records``; see ``parse``."""
+def _checked_headers(recs: DataFrame, known: list[str], all_needed: bool) -> DataFrame:
+    """``[file, names]`` of every file's header; a header that cannot be used is an error naming the file."""
     # A byte-order mark belongs to the file, not to its first column's name.
-    named = F.transform("fields", lambda field: F.regexp_replace(field, "^\ufeff\"?|\"$", ""))
-    headers = recs.where("is_header").select("file", named.alias("__header"))
-    body = recs.where(~F.col("is_header")).withColumn("field_count", F.size("fields").cast("int"))
-    good = body.where(F.col("field_count") == F.lit(len(expected))).join(bounded(headers), "file", "left")
-    # Values are taken by the header's names when the header is usable, else by position.
-    usable = (F.size("__header") == F.lit(len(expected))) & (
-        F.size(F.array_distinct(F.filter("__header", lambda h: h.isNotNull()))) == F.lit(len(expected))
-    )
-    absent = F.array_except(F.array(*[F.lit(n) for n in expected]), "__header")
-    unknown = F.concat(F.lit("header of "), F.col("file"), F.lit(" lacks the columns "), F.concat_ws(", ", absent))
-    named = F.when(F.size(absent) == 0, F.col("__header")).otherwise(F.raise_error(unknown).cast("array<string>"))
-    names = F.when(usable, named).otherwise(F.array(*[F.lit(n) for n in expected]))
-    by_name = F.map_from_arrays(names, F.col("fields"))
-    accepted = good.select(
+    names = F.transform("fields", lambda field: F.coalesce(F.regexp_replace(field, "^\ufeff\"?|\"$", ""), F.lit("")))
+    expected = F.array(*[F.lit(n) for n in known])
+    headers = recs.where("is_header").select("file", names.alias("names"))
+    headers = headers.withColumn("unknown", F.array_except("names", expected)).withColumn("absent", F.array_except(expected, "names"))
+    problem = F.when(F.size("unknown") > 0, F.concat(F.lit(" holds unknown columns: "), F.concat_ws(", ", "unknown")))
+    problem = problem.when(F.size(F.array_distinct("names")) < F.size("names"), F.lit(" names a column twice"))
+    if all_needed:
+        problem = problem.when(F.size("absent") > 0, F.concat(F.lit(" lacks the columns "), F.concat_ws(", ", "absent")))
+    error = F.raise_error(F.concat(F.lit("header of "), "file", problem)).cast("array<string>")
+    return bounded(headers.select("file", F.when(problem.isNotNull(), error).otherwise(F.col("names")).alias("names")))
+
+
+def split_records(recs: DataFrame, expected: list[str], all_needed: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, malformed)`` from the output of ``records``; see ``parse``.
+
+    Each value goes to the column that its own file's header names. Unless ``all_needed``, a header may lack
+    columns, which are then null.
+    """
+    headers = _checked_headers(recs, expected, all_needed)
+    body = recs.where(~F.col("is_header")).withColumn("field_count", F.size("fields").cast("int")).join(headers, "file")
+    fits = F.col("field_count") == F.size("names")
+    by_name = F.map_from_arrays("names", "fields")
+    accepted = body.where(fits).select(
         F.col("file").alias("file_name"),
         F.col("record_line").alias("line_no"),
         *[by_name.getItem(name).alias(name) for name in expected],
     )
-    malformed = body.where(F.col("field_count") != F.lit(len(expected))).select(
+    malformed = body.where(~fits).select(
         F.col("file").alias("file_name"), F.col("record_line").alias("line_no"), "field_count", F.col("text").alias("raw")
     )
     return accepted, malformed

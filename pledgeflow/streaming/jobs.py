@@ -11,7 +11,9 @@ it left off with no row lost or counted twice:
   the file sink, whose commit log makes each batch appear exactly once;
 * CSV ingest: export files parsed as whole documents by many tasks, accepted records and the
   quarantine appended per micro-batch;
-* scoring: unfinished campaigns scored with a model loaded once at start.
+* scoring: unfinished campaigns scored with a model loaded once at start;
+* monitoring: launches and outcomes, two streams matched by campaign in running state,
+  for monthly counts of how often the model was right.
 
 Sources are folders (or glob patterns) of files; ``max_files_per_trigger``
 bounds each micro-batch. ``available_now`` processes what has landed and stops.
@@ -27,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from pledgeflow.functions.casts import INT64, lenient_int
+from pledgeflow.functions.dates import MAX_EPOCH, MIN_EPOCH, epoch_to_utc_string
 from pledgeflow.operators import campaigns as C
 from pledgeflow.operators import words as W
 from pledgeflow.plans.models import score_rows
 from pledgeflow.sources import csv_records, files
 from pledgeflow.sources.tables import RAW_CAMPAIGN_COLUMNS
-from pledgeflow.streaming.batch_log import latest_per_key, read_batches, write_batch
+from pledgeflow.streaming.batch_log import compact_batches, latest_per_key, read_batches, write_batch
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType(), True), StructField("count", LongType(), True)])
 
@@ -73,6 +77,11 @@ def current_word_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest_per_key(read_batches(spark, output, WORD_COUNT_SCHEMA), "word")
 
 
+def compact_word_counts(spark: SparkSession, output: str) -> None:
+    """Sum up the batches written so far, so that readers no longer go through each of them."""
+    compact_batches(spark, output, WORD_COUNT_SCHEMA, "word")
+
+
 def start_preparation(
     spark: SparkSession,
     source: str,
@@ -169,3 +178,59 @@ def start_scoring(
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(score_batch)
     return _trigger(writer, available_now).start()
+
+
+MATCHED_SCHEMA = StructType(
+    [StructField("project_id", StringType()), StructField("prediction", LongType()), StructField("outcome", LongType())]
+)
+
+
+def start_monitoring(
+    spark: SparkSession,
+    launches: str,
+    launch_schema: StructType,
+    outcomes: str,
+    outcome_schema: StructType,
+    model_path: str,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Score raw campaigns landing under ``launches`` and match them with ``outcomes`` that land at any time.
+
+    Running state keeps each campaign's prediction and its latest outcome. Both only ever grow, so
+    repeated records, another order and replayed batches change nothing. An outcome counts if
+    its status is 0 or 1 and its time lies in the years 1 to 9999; of equal times the funded one
+    counts. Changed campaigns are written per micro-batch; see ``monthly_accuracy``.
+    """
+    model = PipelineModel.load(model_path)
+    scored = score_rows(model, _file_stream(spark, launches, launch_schema, max_files_per_trigger))
+    launched = scored.select("project_id", F.col("prediction").cast("bigint").alias("prediction"), F.lit(None).cast("bigint").alias("outcome"))
+    changed, status = lenient_int("state_changed_at", INT64), lenient_int("final_status")
+    decided = _file_stream(spark, outcomes, outcome_schema, max_files_per_trigger).where(
+        status.isin(0, 1) & changed.between(MIN_EPOCH, MAX_EPOCH)
+    )
+    # Time and status in one number, so that the greatest is the latest, and funded among equals.
+    decided = decided.select("project_id", F.lit(None).cast("bigint").alias("prediction"), (changed * 2 + status).alias("outcome"))
+    matched = launched.unionByName(decided).groupBy("project_id").agg(F.max("prediction").alias("prediction"), F.max("outcome").alias("outcome"))
+
+    def write_matched(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where("prediction is not null and outcome is not null"), output, batch_id)
+
+    writer = matched.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_matched)
+    return _trigger(writer, available_now).start()
+
+
+def monthly_accuracy(spark: SparkSession, output: str) -> DataFrame:
+    """``[month, final_status, campaigns, predicted_funded]`` of the campaigns matched so far, by month of their outcome in UTC."""
+    matched = latest_per_key(read_batches(spark, output, MATCHED_SCHEMA), "project_id")
+    month = F.substring(epoch_to_utc_string(F.floor(F.col("outcome") / 2)), 1, 7)
+    return matched.groupBy(month.alias("month"), F.pmod("outcome", F.lit(2)).cast("int").alias("final_status")).agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum("prediction").alias("predicted_funded")
+    )
+
+
+def compact_matches(spark: SparkSession, output: str) -> None:
+    """Sum up the batches that monitoring has written so far."""
+    compact_batches(spark, output, MATCHED_SCHEMA, "project_id")
