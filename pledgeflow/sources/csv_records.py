@@ -194,10 +194,10 @@ def _checked_headers(recs: DataFrame, known: list[str], all_needed: bool) -> Dat
     expected = F.array(*[F.lit(n) for n in known])
     headers = recs.where("is_header").select("file", names.alias("names"))
     headers = headers.withColumn("unknown", F.array_except("names", expected)).withColumn("absent", F.array_except(expected, "names"))
-    problem = F.when(F.size("unknown") > 0, F.concat(F.lit(" holds unknown columns: "), F.concat_ws(", ", "unknown")))
-    problem = problem.when(F.size(F.array_distinct("names")) < F.size("names"), F.lit(" names a column twice"))
+    problem = F.when(F.size(F.array_distinct("names")) < F.size("names"), F.lit(" names a column twice"))
     if all_needed:
         problem = problem.when(F.size("absent") > 0, F.concat(F.lit(" lacks the columns "), F.concat_ws(", ", "absent")))
+    problem = problem.when(F.size("unknown") > 0, F.concat(F.lit(" holds the unknown columns "), F.concat_ws(", ", "unknown")))
     error = F.raise_error(F.concat(F.lit("header of "), "file", problem)).cast("array<string>")
     return bounded(headers.select("file", F.when(problem.isNotNull(), error).otherwise(F.col("names")).alias("names")))
 

@@ -95,3 +95,26 @@ def test_merge_succeeds_after_an_interrupted_one(spark, small_dir, scratch):
     os.makedirs(f"{table}/version={first + 1}")
     assert upsert.merge_batch(spark, table, raw) == first + 2
     assert upsert.read_current(spark, table).count() == raw.select("project_id").distinct().count()
+
+
+def test_folder_of_different_headers(spark, scratch):
+    folder = _write(f"{scratch}/in", "\ufeffgoal,project_id,desc", '5,p1,"two\r\nlines, ""quoted"""', ",p2,", "1,2", name="a+b c%.csv")
+    _write(folder, "project_id,name\r", 'p3," x "\r', 'p4,"a\r\nb"\r', name="returns.csv")
+    run = csv_ingest.load_folder(spark, folder, f"{scratch}/raw", f"{scratch}/bad")
+    got = {r.project_id: (r.name, r.desc, r.goal, r.country) for r in run.accepted.collect()}
+    assert got == {
+        "p1": (None, 'two\r\nlines, "quoted"', "5", None),
+        "p2": (None, None, None, None),
+        "p3": (" x ", None, None, None),
+        "p4": ("a\nb", None, None, None),
+    }
+    (bad,) = run.malformed.collect()
+    assert (os.path.basename(bad.file_name), bad.field_count, bad.raw) == ("a+b c%.csv", 2, "1,2")
+
+
+@pytest.mark.parametrize("header, message", [("project_id,colour", "new one.csv holds the unknown columns colour"), ("goal,goal", "new one.csv names a column twice")])
+def test_folder_with_an_unusable_header_fails_by_name(spark, scratch, header, message):
+    folder = _write(f"{scratch}/in", "project_id,name", "p1,x", name="good.csv")
+    _write(folder, header, name="new one.csv")
+    with pytest.raises(Exception, match=message):
+        csv_ingest.load_folder(spark, folder, f"{scratch}/raw", f"{scratch}/bad")

@@ -9,6 +9,8 @@ from pledgeflow.functions.text import space_words, space_words_trimmed
 from pledgeflow.operators import words as W
 from pledgeflow.plans import words as plans
 from pledgeflow.plans import words_sql as sql
+from pledgeflow.streaming import jobs
+from pledgeflow.streaming.batch_log import read_batches, write_batch
 from tests.conftest import duck, duck_rows, rows_of
 
 
@@ -111,3 +113,17 @@ def test_text_lines_roundtrip(spark, data_root):
     got = rows_of(plans.text_lines_roundtrip(spark, folder))
     want = rows_of(plans.story_lines(spark, folder).dropDuplicates(["path", "line_no"]).select("path", "value"))
     assert got == want
+
+
+def test_compacted_batches_give_the_same_counts(spark, scratch):
+    schema = jobs.WORD_COUNT_SCHEMA
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("c", 2)]]):
+        if batch == 2:
+            jobs.compact_word_counts(spark, scratch)
+        write_batch(spark.createDataFrame(rows, schema), scratch, batch)
+    want = [("a", 3), ("b", 1), ("c", 2)]
+    assert sorted(map(tuple, jobs.current_word_counts(spark, scratch).collect())) == want
+    assert read_batches(spark, scratch, schema).count() == 3
+    jobs.compact_word_counts(spark, scratch)
+    jobs.compact_word_counts(spark, scratch)
+    assert sorted(map(tuple, jobs.current_word_counts(spark, scratch).collect())) == want
