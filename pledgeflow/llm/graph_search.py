@@ -27,6 +27,8 @@ QUERY_BLOCK = 1024
 DEGREE, ENTRIES, BEAM, QUERY_BEAM = 32, 48, 64, 160
 #: An edge goes if a kept neighbour is this many times nearer to its end (squared distance).
 RELAXATION = 1.44
+#: Distances below this are noise in single precision, in which graphs are built and walked.
+RESOLUTION = 1e-6
 
 
 def beam_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +76,9 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
         kept = np.flatnonzero(alive[:, k] & (count < degree))
         out[kept, count[kept]] = candidates[kept, k]
         count[kept] += 1
-        alive[kept] &= RELAXATION * between[kept, k] > 1 - near[kept]
+        # Vectors too close to tell apart would all but one be pruned, and then never be reached.
+        same = (1 - near[kept] < RESOLUTION) & (count[kept] < degree // 2)[:, None]
+        alive[kept] &= same | (RELAXATION * between[kept, k] > 1 - near[kept])
     return out
 
 
@@ -124,19 +128,18 @@ def _nearest(graph: pd.Series, count: int) -> pd.DataFrame:
     vectors, ids, edges = (_matrix(graph[name], kind, graph["n"]) for name, kind in (("vectors", float), ("ids", np.int64), ("edges", np.int32)))
     queries = np.array([list(vector) for vector in graph["query_vectors"]], np.float64)
     nodes, _ = beam_search(_unit(vectors), edges, _unit(queries), QUERY_BEAM)
-    nodes = nodes[:, : 2 * count + 2]
     products = np.einsum("qkd,qd->qk", vectors[nodes], queries)
     scores = products / (np.linalg.norm(vectors, axis=1)[nodes] * np.linalg.norm(queries, axis=1)[:, None])
-    copies = ids.shape[1]
+    scores[nodes < 0] = -np.inf
+    # Single precision only led the walk. Of all nodes found, the nearest and their ties go on. One may be the query itself.
+    least = -np.partition(-scores, min(count, scores.shape[1] - 1), axis=1)[:, min(count, scores.shape[1] - 1), None]
+    asked, place = np.nonzero((scores >= least) & (nodes >= 0))
+    members = ids[nodes[asked, place]]
+    row, copy = np.nonzero(members != -1)
     found = pd.DataFrame(
-        {
-            "query_id": np.repeat(np.asarray(graph["query_ids"], np.int64), nodes.shape[1] * copies),
-            "vec_id": np.where(nodes[..., None] < 0, -1, ids[nodes]).ravel(),
-            "score": np.repeat(scores.ravel(), copies),
-            "held": np.repeat((nodes >= 0).ravel(), copies) & (ids[nodes] != -1).ravel(),
-        }
+        {"query_id": np.asarray(graph["query_ids"], np.int64)[asked[row]], "vec_id": members[row, copy], "score": scores[asked, place][row]}
     )
-    found = found[found["held"] & (found["vec_id"] != found["query_id"])]
+    found = found[found["vec_id"] != found["query_id"]]
     found = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
     return found.groupby("query_id").head(count)[["query_id", "vec_id", "score"]]
 

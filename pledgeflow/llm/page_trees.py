@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.DOTALL)
+# As in browsers, a quote only opens a value right after the equals sign, and a tag that the page ends in runs to its end.
+_ATTRIBUTES = r"""(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|[^<]+|<", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+")
 
@@ -74,6 +77,13 @@ def parse_page(html: str) -> list[Element]:
     """All elements in page order, the root first; missing end tags are supplied as browsers do."""
     nodes = [Element("", -1, 0, False, False)]
     path, skip, position = [0], "", 0
+    open_tags: Counter[str] = Counter()
+    skipped: Counter[str] = Counter()
+
+    def close(at: int) -> None:
+        open_tags.subtract(nodes[i].tag for i in path[at:])
+        del path[at:]
+
     while match := _TOKEN.match(html, position):
         position = match.end()
         closing, name, attributes = match.groups()
@@ -86,22 +96,31 @@ def parse_page(html: str) -> list[Element]:
         # Inside svg, elements of these names hold markup.
         if tag in PLAIN and skip != "svg" and not closing and not attributes.endswith("/"):
             position = _after_plain(html, tag, position)
-        elif skip:
-            skip = "" if closing and tag == skip else skip
+        elif skip and not closing:
+            if tag not in VOID and (tag != skip or tag == "svg") and not attributes.endswith("/"):
+                skipped[tag] += 1
+        elif skip and skipped[tag]:
+            skipped[tag] -= 1
+        elif skip and tag == skip:
+            skip = ""
         elif closing:
-            for at in range(len(path) - 1, 0, -1):
-                if nodes[path[at]].tag == tag:
-                    del path[at:]
-                    break
+            # An element without an end tag ends with the one around it, but a template holds on to its end.
+            if open_tags[tag] and skip != "template":
+                skip = ""
+                at = len(path) - 1
+                while nodes[path[at]].tag != tag:
+                    at -= 1
+                close(at)
         elif tag in RAW:
             skip = "" if attributes.endswith("/") else tag
+            skipped.clear()
         elif tag in VOID:
             nodes[path[-1]].parts.append(" ")
         else:
             ended, within = (frozenset("p"), BLOCKS - {"p"}) if tag in BLOCKS and tag not in _ENDS else _ENDS.get(tag, (frozenset(), BLOCKS))
-            for at in range(len(path) - 1, 0, -1):
+            for at in range(len(path) - 1, 0, -1) if any(open_tags[t] for t in ended) else ():
                 if nodes[path[at]].tag in ended:
-                    del path[at:]
+                    close(at)
                 elif nodes[path[at]].tag in within:
                     break
             words = {word.lower() for value in _ATTRIBUTE.findall(attributes) for word in _WORD.findall(value)} if attributes else ()
@@ -111,6 +130,7 @@ def parse_page(html: str) -> list[Element]:
             nodes[parent].parts.append(len(nodes) - 1)
             nodes[parent].children += 1
             path.append(len(nodes) - 1)
+            open_tags[tag] += 1
     for node in reversed(nodes):
         for part in node.parts:
             if isinstance(part, str):
