@@ -65,8 +65,13 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, queries: np.ndarray, bea
 def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int = DEGREE) -> np.ndarray:
     """For each node the kept ones of its ``candidates`` (-1 for none), nearest first, padded with -1."""
     near = np.einsum("nkd,nd->nk", vectors[candidates], vectors[nodes])
-    near[(candidates < 0) | (candidates == nodes[:, None])] = -np.inf
-    order = np.argsort(-near, axis=1, kind="stable")[:, : 3 * degree]
+    by_id = np.argsort(candidates, axis=1)
+    repeated = np.diff(np.take_along_axis(candidates, by_id, 1), axis=1, prepend=-2) == 0
+    np.put_along_axis(repeated, by_id, repeated.copy(), 1)
+    near[repeated | (candidates < 0) | (candidates == nodes[:, None])] = -np.inf
+    # Each node ranks vectors at equal distance in an order of its own, so that together their edges reach all of them.
+    own_order = (nodes[:, None] * 40503 + candidates * 9973) % 65521 / 65521 * RESOLUTION
+    order = np.argsort(-near - own_order, axis=1, kind="stable")[:, : 3 * degree]
     rows = np.arange(len(nodes))[:, None]
     candidates, near = candidates[rows, order], near[rows, order]
     points = vectors[candidates]
