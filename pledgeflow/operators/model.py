@@ -28,16 +28,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from math import ceil, log
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
-    CountVectorizerModel,
-    ElementwiseProduct,
     OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
@@ -47,14 +43,12 @@ from pyspark.ml.feature import (
     VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgeflow.functions.text import term_frequencies
 from pledgeflow.operators.features import MAX_VOCABULARY, english_stop_words
-from pledgeflow.operators.features import fit_vocabulary as fit_corpus_vocabulary
 from pledgeflow.operators.split import key_bucket
+from pledgeflow.operators.vocabulary import Vocabulary, VocabularyCounter
 
 LABEL = "final_status"
 # Input columns of the classifier, named as in the stored classifier input.
@@ -96,7 +90,7 @@ def feature_stages(settings: ClassifierSettings | None = None) -> list:
     remover = StopWordsRemover(
         inputCol="tokens_raw", outputCol="tokens", stopWords=english_stop_words(), caseSensitive=False
     )
-    counter = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=s.vocab_size, minDF=s.min_df, minTF=1.0)
+    counter = VocabularyCounter(inputCol="tokens", outputCol="tf", vocabSize=s.vocab_size, minDF=s.min_df)
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=0)
     indexer = StringIndexer(
         inputCols=CATEGORIES,
@@ -154,57 +148,14 @@ class FittedFeatures:
         self.rows.unpersist()
 
 
-@dataclass
-class Vocabulary:
-    """The terms a classifier counts, most frequent first, and how many of ``documents`` hold each."""
-
-    terms: list[str]
-    doc_freqs: list[int]
-    documents: int
-
-    @classmethod
-    def of(cls, kept: DataFrame, documents: int) -> Vocabulary:
-        """From rows ``[term, doc_freq, total_count]``, at most the vocabulary's size; ties go by term."""
-        rows = sorted(kept.select("term", "doc_freq", "total_count").collect(), key=lambda r: (-r.total_count, r.term))
-        return cls([r.term for r in rows], [r.doc_freq for r in rows], documents)
-
-    def stages(self) -> list:
-        """Count the terms and weigh them by ``ln((N + 1) / (df + 1))``; nothing without terms."""
-        if not self.terms:
-            return []
-        counter = CountVectorizerModel.from_vocabulary(self.terms, inputCol="tokens", outputCol="tf", minTF=1.0)
-        weights = Vectors.dense([log((self.documents + 1) / (df + 1)) for df in self.doc_freqs])
-        return [counter, ElementwiseProduct(scalingVec=weights, inputCol="tf", outputCol="tfidf")]
-
-
 def tokens_of(rows: DataFrame) -> DataFrame:
     """``rows`` with the ``tokens`` that the classifier counts."""
     return PipelineModel(stages=feature_stages()[:3]).transform(rows)
 
 
 def fit_vocabulary(tokens: DataFrame, settings: ClassifierSettings) -> Vocabulary:
-    """The kept terms, chosen by a distributed cut-off.
-
-    ``CountVectorizer.fit`` gathers each partition's top terms on the driver,
-    up to the vocabulary size from every partition. Here the kept terms are
-    found from a histogram of term counts (``features.fit_vocabulary``) and only
-    the final vocabulary, at most ``vocab_size`` terms, reaches the driver. A ``min_df``
-    below 1 is a share of the documents.
-    """
-    docs = tokens.select(term_frequencies("tokens").alias("tf"))
-    documents = tokens.count()
-    least = settings.min_df if settings.min_df >= 1 else ceil(settings.min_df * documents)
-    cached: list[DataFrame] = []
-
-    def keep_in_cache(stats: DataFrame) -> DataFrame:
-        cached.append(stats.persist())
-        return cached[-1]
-
-    try:
-        return Vocabulary.of(fit_corpus_vocabulary(docs, "tf", settings.vocab_size, int(least), keep_in_cache), documents)
-    finally:
-        for df in cached:
-            df.unpersist()
+    """The terms to count in ``tokens``, at most ``vocab_size``."""
+    return Vocabulary.fitted(tokens, "tokens", settings.vocab_size, settings.min_df)
 
 
 def fit_codes(train: DataFrame, with_text: bool = True) -> list:

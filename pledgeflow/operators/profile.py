@@ -62,9 +62,11 @@ def column_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     Values are unpivoted and counted per (column, value) first, which a map-side
     combine shrinks to the distinct values; a second small aggregation reads the
     per-column figures. Exact distinct counts, without one Expand copy per column.
+    Values of 64 bytes and more are shuffled as SHA-256 digests, which shorter values cannot equal.
     """
     columns = columns or df.columns
-    per_value = unpivot_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    short = F.when(F.octet_length("value") < F.lit(64), F.col("value")).otherwise(F.sha2("value", 256)).alias("value")
+    per_value = unpivot_values(df, columns).groupBy("column_name", short).agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
         F.coalesce(F.sum(F.when(F.col("value") == F.lit(""), F.col("n"))), F.lit(0)).cast("bigint").alias("n_empty"),

@@ -125,6 +125,35 @@ def test_upsert_is_order_free_and_idempotent(spark, scratch, medium_dir):
     assert sorted((r[0], r[-1]) for r in got_a) == sorted(keys, key=lambda r: r[0])
 
 
+def test_compaction_and_failed_merges_leave_the_table_as_it_is(spark, scratch, small_dir):
+    raw, table = plans.raw_campaigns(spark, small_dir), f"{scratch}/table"
+    batches = raw.randomSplit([0.4, 0.3, 0.3], seed=8)
+    assert upsert.read_current(spark, table) is None
+    upsert.compact(spark, table)
+    sizes = []
+    for batch in batches[:2]:
+        number = upsert.merge_batch(spark, table, batch)
+        sizes.append(spark.read.parquet(f"{table}/version={number}").count())
+    assert sizes == [b.select("project_id").distinct().count() for b in batches[:2]]
+    before = rows_of(upsert.read_current(spark, table))
+    # What a compaction and a merge leave that were stopped half way.
+    os.makedirs(f"{table}/compacted_to=9")
+    os.makedirs(f"{table}/version=9")
+    assert rows_of(upsert.read_current(spark, table)) == before
+    upsert.compact(spark, table)
+    assert rows_of(upsert.read_current(spark, table)) == before
+    for batch in (batches[2], batches[0]):
+        upsert.merge_batch(spark, table, batch)
+    upsert.merge_batch(spark, f"{scratch}/whole", raw)
+    assert rows_of(upsert.read_current(spark, table)) == rows_of(upsert.read_current(spark, f"{scratch}/whole"))
+
+
+def test_profile_of_long_values(spark):
+    rows = [("a" * 64,), ("a" * 63,), ("a" * 64,), ("é" * 40,), ("",), (None,), ("b" * 5000,)]
+    got = P.column_profile(spark.createDataFrame(rows, "v string")).first()
+    assert (got.n_null, got.n_empty, got.n_distinct) == (1, 1, 5)
+
+
 def test_funded_share_by_country(spark, table_dir):
     got = rows_of(plans.funded_share_by_country(spark, table_dir))
     assert got == duck_rows(duck(table_dir), sql.FUNDED_SHARE_BY_COUNTRY)

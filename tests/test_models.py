@@ -131,3 +131,20 @@ def test_kfold_refuses_folds_with_one_label(spark):
     assert dealt.select("fold", "final_status").distinct().count() == 10
     assert sorted(dealt.collect()) == sorted(with_folds(df.drop("fold").repartition(3), "final_status", 5).collect())
     assert all(0.0 <= m <= 1.0 for m in ML.tune_kfold(dealt, "fold", 5).metrics)
+
+
+def test_vocabulary_stage_is_saved_unfitted_and_equals_count_vectorizer(spark, scratch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import CountVectorizer
+
+    from pledgeflow.operators.vocabulary import VocabularyCounter
+
+    words = [["a", "b", "b", "b"], ["b", "c", "c"], ["c", "d"], []]
+    rows = spark.createDataFrame([(w,) for w in words], "words array<string>")
+    for size, least in ((100, 1.0), (2, 1.0), (100, 2.0), (100, 0.5)):
+        settings = {"inputCol": "words", "outputCol": "tf", "vocabSize": size, "minDF": least}
+        path = f"{scratch}/stages-{size}-{least}"
+        Pipeline(stages=[VocabularyCounter(**settings)]).save(path)
+        found, plain = Pipeline.load(path).fit(rows).stages[0], CountVectorizer(**settings).fit(rows)
+        assert set(found.vocabulary) == set(plain.vocabulary)
+        assert found.vocabulary[:1] == plain.vocabulary[:1] == ["b"]
