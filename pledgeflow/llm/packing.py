@@ -3,9 +3,9 @@
 Texts become sequences of their UTF-8 bytes, the tokens of byte-level models. Documents
 longer than the longest permitted sequence are cut into pieces; every other document
 stays in one piece. Pieces are placed longest first, each into the open sequence that it
-fills best. Where none has room, a new one is opened at the least costly length, found by
-packing with every choice of opening length and keeping the cheapest outcome. At the end
-each sequence shrinks to the shortest permitted length that holds its contents.
+fills best. Where none has room, a new one is opened at the length that costs least for each
+byte it would hold, found by filling every permitted length with the pieces still to come. At
+the end each sequence shrinks to the shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -41,22 +41,45 @@ def training_cost(capacity: int) -> float:
     return capacity * (1 + capacity / 65536)
 
 
-def best_fit(lengths: Sequence[int], capacities: Sequence[int], opening: int) -> list[tuple[int, list[int]]]:
-    """Pack pieces of the given ``lengths``, opening sequences of at least ``opening``.
+def _contents(falling: Sequence[int], at: int, capacity: int) -> int:
+    """Bytes in a sequence of ``capacity`` that takes piece ``at``, then always the longest later one that fits."""
+    used = -falling[at]
+    while used < capacity:
+        at = bisect_left(falling, used - capacity, at + 1)
+        if at == len(falling) or not falling[at]:
+            break
+        used -= falling[at]
+    return used
+
+
+def _opening(falling: Sequence[int], at: int, capacities: Sequence[int], cost: Callable[[int], float]) -> int:
+    """The capacity of least cost a byte for a new sequence that begins with piece ``at``; ties go to the shortest."""
+
+    def rate(capacity: int) -> float:
+        used = _contents(falling, at, capacity)
+        return cost(capacities[bisect_left(capacities, used)]) / max(used, 1)
+
+    return min(capacities[bisect_left(capacities, -falling[at]) :], key=rate)
+
+
+def best_fit(lengths: Sequence[int], capacities: Sequence[int], cost: Callable[[int], float]) -> list[tuple[int, list[int]]]:
+    """Pack pieces of the given ``lengths`` into sequences of several capacities.
 
     Returns (final capacity, indexes of the pieces) of each sequence. ``capacities`` ascend
     and no piece is longer than the last.
     """
+    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
+    falling = [-lengths[i] for i in order]  # ascending, for bisection
     bins: list[list[int]] = []
     used: list[int] = []
     rooms: list[tuple[int, int]] = []  # (free space, bin), ascending
-    for piece in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+    for at, piece in enumerate(order):
         length = lengths[piece]
-        at = bisect_left(rooms, (length, -1))
-        if at < len(rooms):
-            room, target = rooms.pop(at)
+        tightest = bisect_left(rooms, (length, -1))
+        if tightest < len(rooms):
+            room, target = rooms.pop(tightest)
         else:
-            room, target = capacities[bisect_left(capacities, max(length, opening))], len(bins)
+            room, target = _opening(falling, at, capacities, cost), len(bins)
             bins.append([])
             used.append(0)
         bins[target].append(piece)
@@ -66,21 +89,13 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], opening: int) ->
     return [(capacities[bisect_left(capacities, total)], pieces) for total, pieces in zip(used, bins, strict=True)]
 
 
-def cheapest_packing(
-    lengths: Sequence[int], capacities: Sequence[int], cost: Callable[[int], float]
-) -> list[tuple[int, list[int]]]:
-    """The packing of least total cost over every choice of opening length."""
-    options = [best_fit(lengths, capacities, opening) for opening in capacities]
-    return min(options, key=lambda bins: sum(cost(capacity) for capacity, _ in bins))
-
-
 def _sequences(docs: list[tuple[int | None, bytes]], capacities: Sequence[int], cost) -> pa.RecordBatch:
     longest = capacities[-1]
     pieces = [
         (doc_id, start, text[start : start + longest]) for doc_id, text in docs for start in range(0, len(text) or 1, longest)
     ]
     rows = []
-    for capacity, inside in cheapest_packing([len(text) for _, _, text in pieces], capacities, cost):
+    for capacity, inside in best_fit([len(text) for _, _, text in pieces], capacities, cost):
         ids, starts, texts = zip(*(pieces[i] for i in inside), strict=True)
         tokens = b"".join(texts)
         rows.append((capacity, len(tokens), ids, starts, [len(text) for text in texts], tokens))
