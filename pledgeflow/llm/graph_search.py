@@ -191,7 +191,8 @@ def nearest_neighbours(
             for _, pair in batch.iterrows():
                 yield _nearest(pair, count)
 
-    found = graphs.join(blocks, "shard").mapInPandas(search, "query_id bigint, vec_id bigint, score double")
+    # Spark sees how small the blocks are before they are repeated for every shard, and would broadcast all of them after it.
+    found = blocks.hint("merge").join(graphs, "shard").mapInPandas(search, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
