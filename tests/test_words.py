@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pledgeflow.functions.text import space_words, space_words_trimmed
 from pledgeflow.operators import words as W
 from pledgeflow.plans import words as plans
 from pledgeflow.plans import words_sql as sql
+from pledgeflow.sources import files
 from pledgeflow.streaming import jobs
 from pledgeflow.streaming.batch_log import read_batches, write_batch
 from tests.conftest import duck, duck_rows, rows_of
@@ -115,6 +117,19 @@ def test_text_lines_roundtrip(spark, data_root):
     assert got == want
 
 
+def test_pages_are_written_in_few_folders_and_in_order(spark, scratch):
+    rows = [(f"page {i % 600}", i * 7919 % 6000, str(i * 7919 % 6000)) for i in range(6000)]
+    lines = spark.createDataFrame(rows, "path string, line_no bigint, value string")
+    files.write_lines_per_group(lines, f"{scratch}/pages", "path", "line_no", "value")
+    assert len(list(Path(scratch, "pages").glob("*/"))) <= files.FOLDERS
+    written = [p.read_text() for p in Path(scratch, "pages").rglob("part-*")]
+    pages = {}
+    for page, _, value in sorted(rows, key=lambda r: r[1]):
+        pages[page] = pages.get(page, "") + value + "\n"
+    assert sorted(written) == sorted(pages.values())
+    assert rows_of(files.read_lines_per_group(spark, f"{scratch}/pages", "path")) == rows_of(lines.select("path", "value"))
+
+
 def test_compacted_batches_give_the_same_counts(spark, scratch):
     schema = jobs.WORD_COUNT_SCHEMA
     for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("c", 2)]]):
