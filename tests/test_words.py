@@ -10,6 +10,7 @@ from pledgeflow.functions.text import space_words, space_words_trimmed
 from pledgeflow.operators import words as W
 from pledgeflow.plans import words as plans
 from pledgeflow.plans import words_sql as sql
+from pledgeflow.session import in_parts
 from pledgeflow.sources import files
 from pledgeflow.streaming import jobs
 from pledgeflow.streaming.batch_log import read_batches, write_batch
@@ -130,6 +131,16 @@ def test_pages_are_written_in_few_folders_and_in_order(spark, scratch):
     assert rows_of(files.read_lines_per_group(spark, f"{scratch}/pages", "path")) == rows_of(lines.select("path", "value"))
 
 
+def test_counts_by_page_take_few_lines_at_once(spark, small_dir, monkeypatch):
+    whole = rows_of(plans.word_count_by_file(spark, small_dir))
+    dealt = []
+    monkeypatch.setattr(plans, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(plans, "in_parts", lambda *args: dealt.append(in_parts(*args)) or dealt[-1])
+    assert rows_of(plans.word_count_by_file(spark, small_dir)) == whole
+    sizes = [r["count"] for r in dealt[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 1000 and max(sizes) < 200
+
+
 def test_compacted_batches_give_the_same_counts(spark, scratch):
     schema = jobs.WORD_COUNT_SCHEMA
     for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("c", 2)]]):
