@@ -9,9 +9,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pledgeflow.operators import similar
 from pledgeflow.operators.drift import drift
 from pledgeflow.operators.similar import most_similar
 from pledgeflow.plans import monitoring
+from pledgeflow.session import stored
 
 SCHEMA = "country string, goal int, text string"
 
@@ -75,6 +77,28 @@ def test_most_similar_texts_with_full_and_short_lists(spark):
     assert most_similar(tables[0], tables[1].limit(0)).count() == 0
 
 
+def test_copies_of_a_text_hide_no_more_similar_one(spark):
+    texts = spark.createDataFrame([(1, "red blue"), (2, "Blue, red!")], "id bigint, text string")
+    others = spark.createDataFrame(list(enumerate(["red"] * 30 + ["blue"] * 30 + ["blue red"])), "id bigint, text string")
+    found = most_similar(texts, others, k=3, length=10).collect()
+    assert {(r.id, r.other) for r in found if r["rank"] == 1} == {(1, 60), (2, 60)}
+    assert len(found) == 6 and all(r.similarity == pytest.approx(1.0 if r["rank"] == 1 else 0.5**0.5, rel=0.05) for r in found)
+
+
+def test_few_texts_are_compared_in_full(spark, monkeypatch):
+    compared = []
+
+    def spy(df, name):
+        out = stored(df, name)
+        compared.extend(out.groupBy("doc").count().collect() if name == "similar_candidates" else [])
+        return out
+
+    monkeypatch.setattr(similar, "stored", spy)
+    rows = spark.createDataFrame([(i, f"half{i % 2} quarter{i % 4} word{i}") for i in range(200)], "id bigint, text string")
+    assert most_similar(rows, rows, k=3, length=100).count() == 600
+    assert len(compared) == 200 and max(r["count"] for r in compared) <= 6
+
+
 def test_comparable_campaigns(spark, small_dir):
     rows = monitoring.comparable_campaigns(spark, small_dir)
     assert rows.count() and rows.where(~F.col("rank").between(1, 10) | ~F.col("similarity").between(0, 1 + 1e-9)).count() == 0
